@@ -30,10 +30,14 @@ from basketry.sources.warehouse import Warehouse
 from basketry.streaming import feed_stream
 
 
-def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse database that holds the tables built from one source folder."""
+def warehouse_for(spark: SparkSession, data_dir: str, purpose: str = "") -> Warehouse:
+    """The warehouse database that holds the tables built from one source folder.
+
+    A `purpose` gives a stream its own database, so streams with different
+    checkpoints never share progress tables.
+    """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
-    return Warehouse(spark, database=f"basketry_{digest}")
+    return Warehouse(spark, database=f"basketry_{digest}{'_' + purpose if purpose else ''}")
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str, table: str = "order_extract") -> DataFrame:
@@ -353,10 +357,11 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
 # --- delta feed, streaming form -----------------------------------------------------
 
 
-def _run_feed_stream(spark: SparkSession, data_dir: str, settings: feed_stream.FeedStreamSettings):
-    warehouse = warehouse_for(spark, data_dir)
-    deliveries = feed_stream.read_deliveries_stream(spark, f"{data_dir.rstrip('/')}/feed_files.parquet")
-    checkpoint = f"{warehouse.location}/_checkpoints/{'h' if settings.keep_history else ''}{'w' if settings.keep_weekly else ''}feed"
+def _run_feed_stream(spark: SparkSession, data_dir: str, settings: feed_stream.FeedStreamSettings, purpose: str):
+    """Run the feed stream over the folder's deliveries until all are processed."""
+    warehouse = warehouse_for(spark, data_dir, purpose)
+    deliveries = feed_stream.read_deliveries_stream(spark, data_dir, glob="feed_files.parquet")
+    checkpoint = f"{warehouse.location}/_checkpoints/feed"
     query = feed_stream.start_feed_stream(spark, deliveries, warehouse, checkpoint, settings)
     query.awaitTermination()
     return warehouse
@@ -364,7 +369,7 @@ def _run_feed_stream(spark: SparkSession, data_dir: str, settings: feed_stream.F
 
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the loaded-records table; returns it after all deliveries."""
-    warehouse = _run_feed_stream(spark, data_dir, feed_stream.FeedStreamSettings())
+    warehouse = _run_feed_stream(spark, data_dir, feed_stream.FeedStreamSettings(), "ingest")
     return warehouse.table(feed_stream.LOADED).select(
         "file_name", "received_at", "record_number", *EXTRACT_COLUMNS, "_source_row_hash", "_loaded_at"
     )
@@ -372,11 +377,11 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = feed_stream.FeedStreamSettings(keep_history=True, snapshot=read_table(spark, data_dir, "order_extract"))
-    warehouse = _run_feed_stream(spark, data_dir, settings)
+    warehouse = _run_feed_stream(spark, data_dir, settings, "current")
     return warehouse.table(feed_stream.CURRENT)
 
 
 def stream_weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = feed_stream.FeedStreamSettings(keep_weekly=True, snapshot=read_table(spark, data_dir, "order_extract"))
-    warehouse = _run_feed_stream(spark, data_dir, settings)
+    warehouse = _run_feed_stream(spark, data_dir, settings, "weekly")
     return warehouse.table(feed_stream.WEEKLY)

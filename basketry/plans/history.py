@@ -77,7 +77,7 @@ def upsert_orders(target: DataFrame, records: DataFrame) -> DataFrame:
     """
     delta = latest_delta(records)
     kept = target.select(*HISTORY_COLUMNS).join(delta.select("order_id"), "order_id", "left_anti")
-    return kept.unionByName(delta)
+    return kept.unionByName(delta).select(*HISTORY_COLUMNS)
 
 
 def order_version_counts(history: DataFrame) -> DataFrame:

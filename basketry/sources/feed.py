@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +68,12 @@ def csv_records(content: pd.Series) -> pd.Series:
     return content.map(split_csv_records)
 
 
+# Ship this module's functions to Python workers by value, so the UDF runs
+# even where the package is importable only on the driver (for example when
+# it was added to sys.path at run time rather than installed or --py-files'd).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def with_content_key(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("content_sha256", F.sha2(F.col("content"), 256))
 

@@ -86,7 +86,7 @@ class FeedProcessor:
         rows = with_audit_columns(snap, self.settings.snapshot_loaded_at)
         if self.settings.keep_history and not self.warehouse.exists(HISTORY):
             self._write_batch(rows, HISTORY, -1)
-            self.warehouse.publish(h.current_orders(rows), CURRENT)
+            self.warehouse.publish(h.current_orders(rows).select(*h.HISTORY_COLUMNS), CURRENT)
         if self.settings.keep_weekly and not self.warehouse.exists(UPSERTED):
             orders = self.warehouse.publish(rows, UPSERTED)
             self._publish_weekly(orders)
@@ -131,7 +131,8 @@ class FeedProcessor:
         touched = added.select("order_id").distinct()
         unchanged = current.join(touched, "order_id", "left_anti")
         contenders = current.join(touched, "order_id", "left_semi").unionByName(added)
-        self.warehouse.publish(unchanged.unionByName(h.current_orders(contenders)), CURRENT)
+        updated = unchanged.unionByName(h.current_orders(contenders)).select(*h.HISTORY_COLUMNS)
+        self.warehouse.publish(updated, CURRENT)
 
 
 def typed_raw(orders: DataFrame) -> DataFrame:
@@ -160,10 +161,33 @@ def start_feed_stream(
     return writer.start()
 
 
-def read_deliveries_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Deliveries landing as parquet files under `path`, oldest first."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def read_deliveries_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int | None = None
+) -> DataFrame:
+    """Deliveries stored as parquet rows (file_name, received_at, content) in files under `folder`.
+
+    New files are picked up oldest first; `files_per_trigger` bounds a micro-batch.
+    """
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def read_landing_folder_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Deliveries straight from a landing folder of delivered files, one row per file.
+
+    The file's name, its modification time as the arrival time and its bytes
+    decoded as UTF-8 text; every file is listed so the load history can report
+    the ones that are not order files.
+    """
+    reader = spark.readStream.format("binaryFile")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(folder)
+    return files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.decode(F.col("content"), "UTF-8").alias("content"),
+    )
