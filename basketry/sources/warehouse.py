@@ -42,6 +42,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.table(name)
 
     def append_table(self, df: DataFrame, name: str) -> DataFrame:

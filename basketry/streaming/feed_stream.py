@@ -71,12 +71,21 @@ class FeedProcessor:
         return self.warehouse.table(name).where(F.col("batch_id") < batch_id)
 
     def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace this micro-batch's partition of `name` with `df`.
+
+        The rows are first written to a scratch table, because they may be
+        computed from earlier partitions of the same table.
+        """
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if not self.warehouse.exists(name):
             rows.write.format("parquet").partitionBy("batch_id").saveAsTable(self.warehouse.qualified(name))
             return
+        incoming = self.warehouse.write_table(rows, f"{name}__incoming")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.select(*self.warehouse.table(name).columns).write.insertInto(self.warehouse.qualified(name), overwrite=True)
+        incoming.select(*self.warehouse.table(name).columns).write.insertInto(
+            self.warehouse.qualified(name), overwrite=True
+        )
+        self.spark.catalog.refreshTable(self.warehouse.qualified(name))
 
     def seed(self) -> None:
         """Start the history and the upserted orders from the snapshot, once."""
