@@ -49,6 +49,20 @@ def read_extract_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return require_columns(raw).fillna("", subset=list(EXTRACT_COLUMNS))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A source written as one large row group is read by one task, which would
+    then parse every row's JSON alone. Such a scan is redistributed round-robin
+    so the per-row work runs on all cores. A large input already splits into
+    many partitions and is returned unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A parquet table stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A parquet table stored as `<data_dir>/<name>.parquet`, spread over the cores."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
