@@ -30,6 +30,13 @@ from basketry.sources.warehouse import Warehouse
 from basketry.streaming import feed_stream
 
 
+def source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table of the folder. Jobs define dates and load stamps in UTC,
+    so the session's time zone is pinned to UTC first."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return read_table(spark, data_dir, name)
+
+
 def warehouse_for(spark: SparkSession, data_dir: str, purpose: str = "") -> Warehouse:
     """The warehouse database that holds the tables built from one source folder.
 
@@ -42,7 +49,7 @@ def warehouse_for(spark: SparkSession, data_dir: str, purpose: str = "") -> Ware
 
 def snapshot_rows(spark: SparkSession, data_dir: str, table: str = "order_extract") -> DataFrame:
     """The raw rows a load of the snapshot publishes, without the load's guards."""
-    return raw_rows(read_table(spark, data_dir, table), DEFAULT_LOAD_INSTANT)
+    return raw_rows(source_table(spark, data_dir, table), DEFAULT_LOAD_INSTANT)
 
 
 def snapshot_models(spark: SparkSession, data_dir: str, store: tuple[str, ...] = ()) -> OrderModels:
@@ -95,14 +102,14 @@ def top_n_per_week(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guarded all-or-nothing load of the current extract into the raw table."""
-    extract = read_table(spark, data_dir, "order_extract")
+    extract = source_table(spark, data_dir, "order_extract")
     return snapshot.load_snapshot(warehouse_for(spark, data_dir), extract, DEFAULT_LOAD_INSTANT)
 
 
 def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to load the previous extract; list the rows whose items JSON made it fail."""
     warehouse = warehouse_for(spark, data_dir)
-    extract = read_table(spark, data_dir, "prior_extract")
+    extract = source_table(spark, data_dir, "prior_extract")
     try:
         snapshot.load_snapshot(warehouse, extract, DEFAULT_LOAD_INSTANT)
     except snapshot.SnapshotRejected:
@@ -188,7 +195,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot, then build the models behind the error checks."""
     warehouse = warehouse_for(spark, data_dir)
-    raw = snapshot.load_snapshot(warehouse, read_table(spark, data_dir, "order_extract"), DEFAULT_LOAD_INSTANT)
+    raw = snapshot.load_snapshot(warehouse, source_table(spark, data_dir, "order_extract"), DEFAULT_LOAD_INSTANT)
     return build.build_marts(spark, warehouse, raw, q.DEFAULT_ACCEPTED_PRODUCTS)
 
 
@@ -295,7 +302,7 @@ class FeedLoad:
 
 def feed_load(spark: SparkSession, data_dir: str) -> FeedLoad:
     """All deliveries with their content key, and the stored records of the taken ones."""
-    deliveries = feed.with_content_key(read_table(spark, data_dir, "feed_files"))
+    deliveries = feed.with_content_key(source_table(spark, data_dir, "feed_files"))
     records = feed.delivery_records(feed.taken_deliveries(deliveries))
     stored = warehouse_for(spark, data_dir).write_table(records, "feed_records_batch")
     return FeedLoad(deliveries, stored)
@@ -303,7 +310,7 @@ def feed_load(spark: SparkSession, data_dir: str) -> FeedLoad:
 
 def snapshot_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows as loaded, items kept as text: the start of the raw history."""
-    return snapshot.with_audit_columns(read_table(spark, data_dir, "order_extract"), DEFAULT_LOAD_INSTANT)
+    return snapshot.with_audit_columns(source_table(spark, data_dir, "order_extract"), DEFAULT_LOAD_INSTANT)
 
 
 def feed_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +349,7 @@ def weekly_sales_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    previous = snapshot.with_audit_columns(read_table(spark, data_dir, "prior_extract"), DEFAULT_LOAD_INSTANT)
+    previous = snapshot.with_audit_columns(source_table(spark, data_dir, "prior_extract"), DEFAULT_LOAD_INSTANT)
     return history.load_drift(previous, snapshot_text_rows(spark, data_dir))
 
 
@@ -351,7 +358,7 @@ DEFAULT_FRESHNESS_AS_OF = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
-    return history.source_freshness(read_table(spark, data_dir, "feed_files"), as_of)
+    return history.source_freshness(source_table(spark, data_dir, "feed_files"), as_of)
 
 
 # --- delta feed, streaming form -----------------------------------------------------
@@ -376,12 +383,12 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = feed_stream.FeedStreamSettings(keep_history=True, snapshot=read_table(spark, data_dir, "order_extract"))
+    settings = feed_stream.FeedStreamSettings(keep_history=True, snapshot=source_table(spark, data_dir, "order_extract"))
     warehouse = _run_feed_stream(spark, data_dir, settings, "current")
     return warehouse.table(feed_stream.CURRENT)
 
 
 def stream_weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = feed_stream.FeedStreamSettings(keep_weekly=True, snapshot=read_table(spark, data_dir, "order_extract"))
+    settings = feed_stream.FeedStreamSettings(keep_weekly=True, snapshot=source_table(spark, data_dir, "order_extract"))
     warehouse = _run_feed_stream(spark, data_dir, settings, "weekly")
     return warehouse.table(feed_stream.WEEKLY)
