@@ -353,7 +353,7 @@ def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.load_drift(previous, snapshot_text_rows(spark, data_dir))
 
 
-# When the feed is judged when no time is given: noon UTC on 2025-01-01.
+# The instant freshness is measured at when none is given: noon UTC on 2025-01-01.
 DEFAULT_FRESHNESS_AS_OF = dt.datetime(2025, 1, 1, 12, tzinfo=dt.timezone.utc)
 
 
