@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm.decontamination import find_contamination
+from basketry.llm.languages import predict_languages
 from basketry.llm.mixing import mix_sources
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.quality_rules import judge_quality
+from basketry.llm.samples import outside_fold
 from basketry.llm.sharding import assign_shards
+from basketry.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +45,16 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a third of them is never learned from, to measure by."""
+    docs = _table(spark, data_dir, "documents")
+    learn = outside_fold("doc_id", 3, 1)
+    return predict_languages(docs, docs.where(learn), held_out=~learn)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is never learned from, to measure by."""
+    learn = outside_fold("doc_id", 5, 0)
+    return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(learn), held_out=~learn)
