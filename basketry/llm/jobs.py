@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm.decontamination import find_contamination
 from basketry.llm.languages import predict_languages
+from basketry.llm.line_quality import score_quality
 from basketry.llm.mixing import mix_sources
 from basketry.llm.near_duplicates import near_duplicates
+from basketry.llm.page_text import extract_text
+from basketry.llm.personal_data import find_personal_data
 from basketry.llm.quality_rules import judge_quality
 from basketry.llm.samples import outside_fold
 from basketry.llm.sharding import assign_shards
@@ -58,3 +61,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a fifth of the labels is never learned from, to measure by."""
     learn = outside_fold("doc_id", 5, 0)
     return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(learn), held_out=~learn)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the lines of each document are; a fifth of the labels is never learned from, to measure by."""
+    learn = outside_fold("doc_id", 5, 0)
+    return score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(learn), held_out=~learn)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, notices, comments and the like."""
+    return extract_text(_table(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in each document."""
+    return find_personal_data(_table(spark, data_dir, "documents"))
