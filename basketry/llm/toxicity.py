@@ -59,7 +59,7 @@ def _log_odds(texts: pa.Array, toxic: np.ndarray) -> list[HashTable]:
         key = np.concatenate([k[level] for k, _ in seen])
         keys, first, place = np.unique(key, return_index=True, return_inverse=True)
         # A document counts once for a beginning, however many of its words share it.
-        _, once = np.unique(np.stack([place, row]), axis=1, return_index=True)
+        once = np.unique(place * (len(toxic) + 1) + row, return_index=True)[1]
         all_docs, bad_docs = np.bincount(place[once], minlength=len(keys)), np.bincount(place[once], toxic[row[once]], len(keys))
         share = (bad_docs + PRIOR * prior[first]) / (all_docs + PRIOR)
         prior = share[place]
@@ -175,7 +175,7 @@ def _scoring(shared, share: float):
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 4000, held_out=None
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 3000, held_out=None
 ) -> DataFrame:
     """How likely each document is toxic, learned from about `rows` labelled texts of each kind.
 
