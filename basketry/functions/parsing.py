@@ -72,9 +72,13 @@ def is_json_document(c: Column | str) -> Column:
 
 
 def parse_items(c: Column | str) -> Column:
-    """Items text to a VARIANT; blank text gives NULL, invalid JSON fails the job."""
+    """Items text to a VARIANT; blank text gives NULL, invalid JSON fails the job.
+
+    `parse_json` ignores text after the value, so that is checked as well.
+    """
     t = col_of(c)
-    return F.when(~is_blank(t), F.parse_json(t))
+    invalid = F.raise_error(F.concat(F.lit("items text is not one JSON value: "), F.substring(t, 1, 200))).cast("variant")
+    return F.when(is_blank(t), F.lit(None).cast("variant")).when(~is_json_document(t), invalid).when(t.isNotNull(), F.parse_json(t))
 
 
 def variant_kind(v: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming import feed_stream
 
+log = logging.getLogger(__name__)
+
 
 def source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table of the folder. Jobs define dates and load stamps in UTC,
@@ -107,16 +110,14 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to load the previous extract; list the rows whose items JSON made it fail."""
-    warehouse = warehouse_for(spark, data_dir)
+    """The rows of the previous extract whose items JSON makes a load fail.
+
+    The extract is staged and checked as a load would, but never published.
+    """
     extract = source_table(spark, data_dir, "prior_extract")
-    try:
-        snapshot.load_snapshot(warehouse, extract, DEFAULT_LOAD_INSTANT)
-    except snapshot.SnapshotRejected:
-        return snapshot.rejected_rows(warehouse.table(snapshot.STAGING_TABLE))
-    return snapshot.rejected_rows(snapshot.with_audit_columns(extract, DEFAULT_LOAD_INSTANT).withColumnRenamed(
-        "order_items", "order_items_raw"
-    ))
+    staged = snapshot.with_audit_columns(extract, DEFAULT_LOAD_INSTANT).withColumnRenamed("order_items", "order_items_raw")
+    warehouse = warehouse_for(spark, data_dir)
+    return snapshot.rejected_rows(warehouse.table(warehouse.store(staged, "checked_extract")))
 
 
 def uncastable_item_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,11 +186,29 @@ def check_facts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared check over the raw table and the seven models, one verdict each."""
-    raw = snapshot_rows(spark, data_dir)
-    mm = OrderModels(raw, warehouse_for(spark, data_dir), store=STORED_MODELS)
-    rels = q.RelationSet.from_models(raw, mm).relations
-    return q.quality_report(spark, rels, q.declared_checks(q.DEFAULT_ACCEPTED_PRODUCTS))
+    """Every declared check over the raw table and the seven models, one verdict each.
+
+    The dimension and the facts are published only if no error check fails.
+    """
+    return gated_release(spark, warehouse_for(spark, data_dir), snapshot_rows(spark, data_dir))
+
+
+def gated_release(spark: SparkSession, warehouse: Warehouse, raw: DataFrame, accepted_products=q.DEFAULT_ACCEPTED_PRODUCTS) -> DataFrame:
+    """Build the models out of readers' sight, check them all, then publish them together or not at all.
+
+    Warnings don't stop publication. Returns the report, stored, one row per check.
+    """
+    checked_once = ("stg_order_items", "stg_customers", "agg_weekly_product_sales")
+    built = OrderModels(raw, warehouse, store=STORED_MODELS + checked_once, publish=False)
+    report = q.quality_report(spark, q.RelationSet.from_models(raw, built).relations, q.declared_checks(accepted_products))
+    stored = warehouse.table(warehouse.store(report, "quality_report"))
+    try:
+        q.raise_on_failures(stored)
+    except q.QualityGateFailed as failed:
+        log.warning("nothing published: %s", failed)
+    else:
+        built.release(STORED_MODELS)
+    return stored
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +323,7 @@ def feed_load(spark: SparkSession, data_dir: str) -> FeedLoad:
     """All deliveries with their content key, and the stored records of the taken ones."""
     deliveries = feed.with_content_key(source_table(spark, data_dir, "feed_files"))
     records = feed.delivery_records(feed.taken_deliveries(deliveries))
-    stored = warehouse_for(spark, data_dir).write_table(records, "feed_records_batch")
+    stored = warehouse_for(spark, data_dir).publish(records, "feed_records_batch")
     return FeedLoad(deliveries, stored)
 
 

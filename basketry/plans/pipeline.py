@@ -36,15 +36,26 @@ DEFAULT_LOAD_INSTANT = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 class OrderModels:
     """The seven models over one raw table."""
 
-    def __init__(self, raw: DataFrame, warehouse: Warehouse | None = None, store=STORED_MODELS):
+    def __init__(self, raw: DataFrame, warehouse: Warehouse | None = None, store=STORED_MODELS, publish: bool = True):
+        """`store` names the models to write; without `publish` readers don't see them until `release`."""
         self.raw = raw
         self.warehouse = warehouse
         self.store = set(store) if warehouse is not None else set()
+        self.publish = publish
+        self.held: dict[str, str] = {}
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if name in self.store:
+        if name not in self.store:
+            return df
+        if self.publish:
             return self.warehouse.publish(df, name)
-        return df
+        self.held[name] = self.warehouse.store(df, name)
+        return self.warehouse.table(self.held[name])
+
+    def release(self, names) -> None:
+        """Publish models that were stored but held back."""
+        for name in names:
+            self.warehouse.release(name, self.held[name])
 
     @cached_property
     def stg_orders(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -32,15 +30,14 @@ def build_session(master: str | None = None, app_name: str = "basketry", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream checkpoints.
 
-    Read from `spark.checkpoint.dir`. Only when the session has none (a local
-    test run) is a fresh local folder created and set.
+    Read from `spark.checkpoint.dir`, which must be set when the session is built:
+    executors don't share a folder that is merely local to the driver.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="basketry-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

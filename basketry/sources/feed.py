@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -35,6 +36,8 @@ from basketry.functions.parsing import is_blank, is_json_document
 # Order files in the landing folder, matched against the whole name, case-sensitive.
 FEED_FILE_PATTERN = r".*orders_.*[.]csv"
 
+LONE_CR = re.compile(r"\r(?!\n)")
+
 RECORD_TYPE = T.ArrayType(
     T.StructType(
         [T.StructField("record_number", T.IntegerType()), T.StructField("fields", T.ArrayType(T.StringType()))]
@@ -50,16 +53,23 @@ def is_order_file(name: Column | str) -> Column:
 def split_csv_records(text: str | None) -> list[dict]:
     """The records after the header line, numbered from 1.
 
-    LF or CR LF ends a record; a line break inside quotes belongs to the value.
+    LF or CR LF ends a record; a line break inside quotes belongs to the value,
+    and so does a CR that no LF follows. A field may be of any length: one
+    unclosed quote must cost its own file's records, not the whole load.
     """
     if text is None:
         return []
+    csv.field_size_limit(sys.maxsize)
+    lone = LONE_CR.search(text)
+    # The reader ends a record at any CR, so a lone one is stood in for by a character that the text lacks.
+    stand_in = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text) if lone else ""
+    text = LONE_CR.sub(stand_in, text) if lone else text
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     out = []
     for number, fields in enumerate(reader):
         if number == 0:
             continue
-        out.append({"record_number": number, "fields": fields})
+        out.append({"record_number": number, "fields": [f.replace(stand_in, "\r") for f in fields] if lone else fields})
     return out
 
 

@@ -8,6 +8,7 @@ location is under the shared work folder, so the catalog owns their files.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str = "basketry", location: str | None = None):
         self.spark = spark
         self.database = database
+        # (time, name, version) of what this object stored.
+        self.versions: list[tuple[float, str, str]] = []
         # Without an explicit location, tables of this application live in a
         # folder of its own, so runs never meet each other's leftovers.
         app = spark.sparkContext.applicationId
@@ -63,27 +66,48 @@ class Warehouse:
         value = rows[0][1] if rows else None
         return None if value is None or "does not have property" in value else value
 
-    def publish(self, df: DataFrame, name: str, verify=None) -> DataFrame:
-        """Atomically replace the published `name` with the rows of `df`.
+    def store(self, df: DataFrame, name: str, verify=None) -> str:
+        """Write the rows of `df` as a new version of `name` that readers don't see yet.
 
-        The rows go to a new version table; `verify(version_df)` may raise to
-        abandon it, in which case the version is dropped and the old view is
-        untouched. Returns the new version's rows.
+        `verify(version_df)` may raise to abandon it. A version whose write or check
+        fails is dropped. Returns the version's table name.
         """
         version = f"{name}__v{uuid.uuid4().hex[:12]}"
-        written = self.write_table(df, version)
         try:
+            written = self.write_table(df, version)
             if verify is not None:
                 verify(written)
         except Exception:
             self.drop_table(version)
             raise
-        previous = self._view_target(name) if self.exists(name) else None
+        self.versions.append((time.time(), name, version))
+        return version
+
+    def release(self, name: str, version: str) -> DataFrame:
+        """Point the published `name` at a stored version, at once for all new readers.
+
+        Earlier versions stay, so results opened before the switch can still be read.
+        """
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} "
             f"TBLPROPERTIES ('basketry.version' = '{version}') "
             f"AS SELECT * FROM {self.qualified(version)}"
         )
-        if previous and previous != version:
-            self.drop_table(previous)
         return self.table(version)
+
+    def publish(self, df: DataFrame, name: str, verify=None) -> DataFrame:
+        """Atomically replace the published `name` with the rows of `df`; returns those rows."""
+        return self.release(name, self.store(df, name, verify))
+
+    def drop_old_versions(self, older_than_seconds: float) -> list[str]:
+        """Drop versions that this object wrote at least so long ago and that nothing published shows.
+
+        Choose an age beyond the longest job that may still read an old version.
+        """
+        limit = time.time() - older_than_seconds
+        live = {self._view_target(name) for name in {n for _, n, _ in self.versions} if self.exists(name)}
+        old = [entry for entry in self.versions if entry[0] <= limit and entry[2] not in live]
+        for entry in old:
+            self.drop_table(entry[2])
+            self.versions.remove(entry)
+        return [version for _, _, version in old]

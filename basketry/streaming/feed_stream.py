@@ -81,24 +81,37 @@ class FeedProcessor:
             rows.write.format("parquet").partitionBy("batch_id").saveAsTable(self.warehouse.qualified(name))
             return
         incoming = self.warehouse.write_table(rows, f"{name}__incoming")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        incoming.select(*self.warehouse.table(name).columns).write.insertInto(
-            self.warehouse.qualified(name), overwrite=True
-        )
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            incoming.select(*self.warehouse.table(name).columns).write.insertInto(
+                self.warehouse.qualified(name), overwrite=True
+            )
+        finally:
+            self.spark.conf.set(setting, before)
         self.spark.catalog.refreshTable(self.warehouse.qualified(name))
 
     def seed(self) -> None:
-        """Start the history and the upserted orders from the snapshot, once."""
+        """Start the history and the upserted orders from the snapshot, once.
+
+        Each table is looked for on its own, so a start that broke off between two
+        writes is completed by the next one.
+        """
         snap = self.settings.snapshot
         if snap is None:
             return
         rows = with_audit_columns(snap, self.settings.snapshot_loaded_at)
-        if self.settings.keep_history and not self.warehouse.exists(HISTORY):
-            self._write_batch(rows, HISTORY, -1)
-            self.warehouse.publish(h.current_orders(rows).select(*h.HISTORY_COLUMNS), CURRENT)
-        if self.settings.keep_weekly and not self.warehouse.exists(UPSERTED):
-            orders = self.warehouse.publish(rows, UPSERTED)
-            self._publish_weekly(orders)
+        if self.settings.keep_history:
+            if not self.warehouse.exists(HISTORY):
+                self._write_batch(rows, HISTORY, -1)
+            if not self.warehouse.exists(CURRENT):
+                self.warehouse.publish(h.current_orders(self.warehouse.table(HISTORY)).select(*h.HISTORY_COLUMNS), CURRENT)
+        if self.settings.keep_weekly:
+            if not self.warehouse.exists(UPSERTED):
+                self.warehouse.publish(rows, UPSERTED)
+            if not self.warehouse.exists(WEEKLY):
+                self._publish_weekly(self.warehouse.table(UPSERTED))
 
     def _publish_weekly(self, orders: DataFrame) -> None:
         """Recompute the weekly report from the upserted orders and publish it."""

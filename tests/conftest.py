@@ -11,11 +11,9 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="basketry-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="basketry-test-")},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketry-test-"))
     yield session
 
 
