@@ -39,11 +39,22 @@ def _parts(words: LetterWords, which: np.ndarray, size: int) -> tuple[np.ndarray
     return words.part(start, start + size), owner
 
 
-def _frequencies(keys: list[np.ndarray], languages: list[np.ndarray], count: int, least: int) -> HashTable:
-    """Smoothed logarithmic frequency of each key in each language."""
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def _counts(keys: np.ndarray, languages: np.ndarray, count: int) -> Counts:
+    """The distinct keys, and how often each occurs in each language."""
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place * count + languages, minlength=len(found) * count).reshape(-1, count)
+
+
+def _frequencies(counted: list[Counts], count: int, least: int) -> HashTable:
+    """Smoothed logarithmic frequency of each key in each language, from the counts of all slices."""
+    if not counted:
+        return HashTable(np.zeros(0, np.uint64), np.zeros((0, count)))
+    found, place = np.unique(np.concatenate([keys for keys, _ in counted]), return_inverse=True)
     table = np.zeros((len(found), count))
-    np.add.at(table, (place, np.concatenate(languages)), 1)
+    np.add.at(table, place, np.concatenate([times for _, times in counted]))
     share = np.log((table + 0.5) / (table.sum(0) + 0.5 * len(found)))
     kept = table.sum(1) >= least
     return HashTable(found[kept], share[kept])
@@ -51,21 +62,16 @@ def _frequencies(keys: list[np.ndarray], languages: list[np.ndarray], count: int
 
 def learn_languages(texts: pa.Table) -> LanguageModel:
     names = sorted(set(texts["label"].to_pylist()))
-    label = np.array([names.index(x) for x in texts["label"].to_pylist()], np.int64)
-    word_keys, word_labels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    part_keys = {n: [np.zeros(0, np.uint64)] for n in range(1, LONGEST_PART + 1)}
-    part_labels = {n: [np.zeros(0, np.int64)] for n in part_keys}
+    number = {name: place for place, name in enumerate(names)}
+    label, count = np.array([number[x] for x in texts["label"].to_pylist()], np.int64), max(1, len(names))
+    whole: list[Counts] = []
+    parts: dict[int, list[Counts]] = {size: [] for size in range(1, LONGEST_PART + 1)}
     for words in letter_words(texts["text"]):
-        word_keys.append(words.whole())
-        word_labels.append(label[words.row])
-        for size in part_keys:
+        whole.append(_counts(words.whole(), label[words.row], count))
+        for size, counted in parts.items():
             keys, owner = _parts(words, np.arange(len(words.starts)), size)
-            part_keys[size].append(keys)
-            part_labels[size].append(label[words.row][owner])
-    count = max(1, len(names))
-    return LanguageModel(
-        names, _frequencies(word_keys, word_labels, count, LEAST_COUNT), {n: _frequencies(part_keys[n], part_labels[n], count, 1) for n in part_keys}
-    )
+            counted.append(_counts(keys, label[words.row][owner], count))
+    return LanguageModel(names, _frequencies(whole, count, LEAST_COUNT), {size: _frequencies(counted, count, 1) for size, counted in parts.items()})
 
 
 def word_scores(words: LetterWords, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
