@@ -24,5 +24,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     counts = known.groupBy("label").agg(F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) / 1_000_000
     chosen = known.join(F.broadcast(counts), "label").where(part < rows / F.col("n")).select("__id", "label").distinct()
-    texts = docs.where(F.length(text_col) <= LONGEST_TRAINING_TEXT).join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
-    return texts.select("label", F.col(text_col).alias("text"), "__id").toArrow().sort_by([("__id", "ascending")]).select(["label", "text"])
+    texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text")).where(F.length("text") <= LONGEST_TRAINING_TEXT)
+    return texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("label", "text", "__id").toArrow().sort_by([("__id", "ascending")]).select(["label", "text"])
