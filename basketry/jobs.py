@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from basketry.plans import build, history, metrics, reports
 from basketry.plans import models as m
 from basketry.plans import quality as q
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT, STORED_MODELS, OrderModels
-from basketry.sources import feed, snapshot
+from basketry.sources import feed, load_log, snapshot
 from basketry.sources.extract import read_table
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
@@ -109,6 +110,22 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.load_snapshot(warehouse_for(spark, data_dir), extract, DEFAULT_LOAD_INSTANT)
 
 
+# Nightly loads by source table and load time: the previous extract, the current one, and a late rerun of the first.
+NIGHTLY_RUNS = (
+    ("prior_extract", dt.datetime(2024, 11, 24, tzinfo=dt.timezone.utc)),
+    ("order_extract", dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)),
+    ("prior_extract", dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc)),
+)
+
+
+def load_history(spark: SparkSession, data_dir: str, runs: tuple[tuple[str, dt.datetime], ...] = NIGHTLY_RUNS) -> DataFrame:
+    """Load extracts one after the other into a raw table of their own; one stored row per run, failed runs included."""
+    warehouse = warehouse_for(spark, data_dir, f"loads_{uuid.uuid4().hex[:8]}")
+    for source, loaded_at in runs:
+        load_log.logged_load(warehouse, source, source_table(spark, data_dir, source), loaded_at)
+    return warehouse.table(load_log.LOG_TABLE)
+
+
 def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the previous extract whose items JSON makes a load fail.
 

@@ -8,6 +8,7 @@ the weekly report are views. A model's checks run after it is built.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from basketry.plans.pipeline import STORED_MODELS, OrderModels
 from basketry.plans.quality import DEFAULT_ACCEPTED_PRODUCTS, check_failures, declared_checks
 from basketry.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Each model and the relations it reads directly.
 MODEL_INPUTS = {
     "stg_orders": ("orders_raw",),
@@ -44,12 +47,18 @@ def upstream(model: str) -> set[str]:
 
 
 def failed_error_relations(relations: dict[str, DataFrame], names: Sequence[str], accepted) -> set[str]:
-    """Which of `names` have a failing error-severity check (small result, collected)."""
-    checks = [k for k in declared_checks(accepted) if k.relation in names and k.severity == "error"]
+    """Run every check of `names`; which have a failing error-severity one (small result, collected).
+
+    Failed checks are logged, warnings included, but warnings stop nothing.
+    """
+    checks = [k for k in declared_checks(accepted) if k.relation in names]
     if not checks:
         return set()
-    failures = check_failures(relations, checks).where(F.col("failures") > 0).select("check_id").collect()
-    return {checks[r.check_id].relation for r in failures}
+    failures = check_failures(relations, checks).where(F.col("failures") > 0).collect()
+    for r in failures:
+        chk = checks[r.check_id]
+        log.warning("%s: %s.%s(%s) has %d failures", chk.severity, chk.relation, chk.check, ",".join(chk.columns), r.failures)
+    return {checks[r.check_id].relation for r in failures if checks[r.check_id].severity == "error"}
 
 
 def build_marts(
@@ -78,6 +87,9 @@ def build_marts(
         for rel_name in ("stg_customers", "dim_customer", "fct_order", "fct_order_item"):
             check_scope.setdefault(rel_name, lazy.model(rel_name))
         failed |= failed_error_relations(check_scope, [name], accepted_products)
+    if len(relations) == len(BUILD_ORDER) + 1:
+        # Checks that compare several models; nothing is built after them.
+        failed_error_relations(relations, ["singular"], accepted_products)
     return spark.createDataFrame(results, "model string, status string, rows long")
 
 

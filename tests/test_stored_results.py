@@ -8,6 +8,7 @@ import pytest
 from basketry import jobs
 from basketry.functions.parsing import parse_items
 from basketry.sources.feed import split_csv_records
+from basketry.sources.load_log import LOG_TABLE, logged_load
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
 from tests.helpers import EXTRACT_SCHEMA, item, items
@@ -71,3 +72,16 @@ def test_long_fields_and_lone_carriage_returns_stay_whole():
     long = "x" * 200_000
     assert split_csv_records(f'a,b\n{long},1\r\n"open,2\n')[0]["fields"] == [long, "1"]
     assert [r["fields"] for r in split_csv_records("a,b\nv\rw,1\r\nz,2\n")] == [["v\rw", "1"], ["z", "2"]]
+
+
+def test_every_load_run_is_logged_and_failed_ones_publish_nothing(spark, warehouse):
+    # Made-up extracts: a good one with a repeated row, one with cut-off items text, an empty one.
+    good = [("C1", "Ann", "", "", order, "2024-01-02", "10", "[]") for order in ("O1", "O2", "O2")]
+    cut = good + [("C2", "Ben", "", "", "O3", "2024-01-02", "5", '[{"quan')]
+    for day, rows in enumerate([cut, good, cut, [], good], start=1):
+        logged_load(warehouse, "extract", spark.createDataFrame(rows, EXTRACT_SCHEMA), AT + dt.timedelta(days=day))
+    got = [tuple(r)[3:] for r in warehouse.table(LOG_TABLE).orderBy("run").collect()]
+    assert got == [
+        ("failed", 4, 3, 1, 0, None), ("published", 3, 2, 0, 3, 1), ("failed", 4, 3, 1, 0, 1), ("failed", 0, 0, 0, 0, 1), ("published", 3, 2, 0, 3, 2),
+    ]
+    assert warehouse.table("orders_raw").count() == 3
