@@ -18,17 +18,20 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS
 from basketry.operators import nested
-from basketry.plans import build, history, metrics, reports
+from basketry.plans import build, history, metrics, reports, rollup
 from basketry.plans import models as m
 from basketry.plans import quality as q
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT, STORED_MODELS, OrderModels
 from basketry.sources import feed, load_log, snapshot
 from basketry.sources.extract import read_table
+from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
+from basketry.session import shared_dir
 from basketry.streaming import feed_stream
 
 log = logging.getLogger(__name__)
@@ -51,6 +54,12 @@ def warehouse_for(spark: SparkSession, data_dir: str, purpose: str = "") -> Ware
     return Warehouse(spark, database=f"basketry_{digest}{'_' + purpose if purpose else ''}")
 
 
+def store_for(spark: SparkSession, data_dir: str, purpose: str) -> LoadStore:
+    """The append-only tables that this application keeps for one source folder and purpose."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    return LoadStore(spark, f"{shared_dir(spark)}/loads/{spark.sparkContext.applicationId}/{digest}_{purpose}")
+
+
 def snapshot_rows(spark: SparkSession, data_dir: str, table: str = "order_extract") -> DataFrame:
     """The raw rows a load of the snapshot publishes, without the load's guards."""
     return raw_rows(source_table(spark, data_dir, table), DEFAULT_LOAD_INSTANT)
@@ -359,8 +368,32 @@ def feed_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw history after the snapshot and the feed were added; running it again adds nothing."""
+    store = store_for(spark, data_dir, "history")
+    if store.table(feed_stream.HISTORY) is None:
+        load = store.begin()
+        load.write(feed_stream.HISTORY, snapshot_text_rows(spark, data_dir))
+        load.commit()
     loaded = feed.loaded_records(feed_load(spark, data_dir).records)
-    return history.append_changed_rows(snapshot_text_rows(spark, data_dir), loaded)
+    load = store.begin()
+    load.write(feed_stream.HISTORY, history.unseen_versions(loaded, store.table(feed_stream.HISTORY)))
+    load.commit()
+    return store.table(feed_stream.HISTORY).select(*history.HISTORY_COLUMNS)
+
+
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of each order changed from load to load: both snapshots, then the feed."""
+    store = store_for(spark, data_dir, "changes")
+    for name, loaded_at in NIGHTLY_RUNS[:2]:
+        rows, held = snapshot.with_audit_columns(source_table(spark, data_dir, name), loaded_at), store.table(feed_stream.HISTORY)
+        load = store.begin()
+        load.write(feed_stream.HISTORY, rows if held is None else history.unseen_rows(rows, held))
+        load.commit()
+    loaded = feed.loaded_records(feed_load(spark, data_dir).records)
+    load = store.begin()
+    load.write(feed_stream.HISTORY, history.unseen_versions(loaded, store.table(feed_stream.HISTORY)))
+    load.commit()
+    return history.change_log(store.table(feed_stream.HISTORY))
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,16 +405,32 @@ def order_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest delta version of each order into the snapshot and publish it."""
+    """Merge the latest delta version of each order into the snapshot and replace the raw table with it."""
     loaded = feed.loaded_records(feed_load(spark, data_dir).records)
     merged = history.upsert_orders(snapshot_text_rows(spark, data_dir), loaded)
-    return warehouse_for(spark, data_dir).publish(merged, "orders_upserted")
+    warehouse = warehouse_for(spark, data_dir)
+    stored = warehouse.publish(merged, "orders_merged")
+    warehouse.publish(history.with_parsed_items(stored), snapshot.RAW_TABLE)
+    return stored
 
 
 def weekly_sales_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly product report recomputed over the snapshot with the feed merged in."""
-    merged = upsert_orders(spark, data_dir)
-    return OrderModels(feed_stream.typed_raw(merged)).agg_weekly_product_sales
+    upsert_orders(spark, data_dir)
+    return OrderModels(warehouse_for(spark, data_dir).table(snapshot.RAW_TABLE)).agg_weekly_product_sales
+
+
+def incremental_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report after the feed, with only the weeks it touches computed again."""
+    store = store_for(spark, data_dir, f"rollup_{uuid.uuid4().hex[:8]}")
+    load = store.begin()
+    rollup.start_rollup(load, snapshot_text_rows(spark, data_dir))
+    load.commit()
+    merge = store.begin()
+    rollup.merge_into_rollup(store, merge, feed.loaded_records(feed_load(spark, data_dir).records))
+    merge.commit()
+    report = rollup.weekly_report(store)
+    return report.withColumn("recomputed", F.col("load_number") == merge.number).drop("load_number")
 
 
 def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,31 +449,33 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
 # --- delta feed, streaming form -----------------------------------------------------
 
 
-def _run_feed_stream(spark: SparkSession, data_dir: str, settings: feed_stream.FeedStreamSettings, purpose: str):
-    """Run the feed stream over the folder's deliveries until all are processed."""
-    warehouse = warehouse_for(spark, data_dir, purpose)
+def _run_feed_stream(
+    spark: SparkSession, data_dir: str, settings: feed_stream.FeedStreamSettings, purpose: str, location: str | None
+) -> LoadStore:
+    """Run the feed stream over the folder's deliveries until all are processed.
+
+    Given the same `location`, a new application continues where the last one stopped.
+    """
+    store = LoadStore(spark, location) if location else store_for(spark, data_dir, purpose)
     deliveries = feed_stream.read_deliveries_stream(spark, data_dir, glob="feed_files.parquet")
-    checkpoint = f"{warehouse.location}/_checkpoints/feed"
-    query = feed_stream.start_feed_stream(spark, deliveries, warehouse, checkpoint, settings)
-    query.awaitTermination()
-    return warehouse
+    feed_stream.start_feed_stream(deliveries, store, settings).awaitTermination()
+    return store
 
 
-def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the deliveries into the loaded-records table; returns it after all deliveries."""
-    warehouse = _run_feed_stream(spark, data_dir, feed_stream.FeedStreamSettings(), "ingest")
-    return warehouse.table(feed_stream.LOADED).select(
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    store = _run_feed_stream(spark, data_dir, feed_stream.FeedStreamSettings(), "ingest", location)
+    return feed_stream.loaded_rows(store).select(
         "file_name", "received_at", "record_number", *EXTRACT_COLUMNS, "_source_row_hash", "_loaded_at"
     )
 
 
-def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_orders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     settings = feed_stream.FeedStreamSettings(keep_history=True, snapshot=source_table(spark, data_dir, "order_extract"))
-    warehouse = _run_feed_stream(spark, data_dir, settings, "current")
-    return warehouse.table(feed_stream.CURRENT)
+    return feed_stream.current_orders(_run_feed_stream(spark, data_dir, settings, "current", location))
 
 
-def stream_weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_product_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     settings = feed_stream.FeedStreamSettings(keep_weekly=True, snapshot=source_table(spark, data_dir, "order_extract"))
-    warehouse = _run_feed_stream(spark, data_dir, settings, "weekly")
-    return warehouse.table(feed_stream.WEEKLY)
+    return rollup.weekly_report(_run_feed_stream(spark, data_dir, settings, "weekly", location)).drop("load_number")

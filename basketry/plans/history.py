@@ -10,44 +10,44 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS
+from basketry.functions.parsing import parse_items
 from basketry.operators.latest import latest_per_key
 from basketry.sources.feed import is_order_file
 
 HISTORY_COLUMNS = (*EXTRACT_COLUMNS, "_source_row_hash", "_loaded_at")
 
 
-def batch_key(is_feed: bool, received_at=None, file_name=None, content_key=None):
-    """Arrival order of a batch: the snapshot first, then deliveries by time."""
-    return F.struct(
-        F.lit(1 if is_feed else 0).alias("feed"),
-        (F.col(received_at) if received_at else F.lit(None).cast("timestamp")).alias("at"),
-        (F.col(file_name) if file_name else F.lit(None).cast("string")).alias("file"),
-        (F.col(content_key) if content_key else F.lit(None).cast("string")).alias("content"),
-    )
+def unseen_versions(records: DataFrame, held: DataFrame) -> DataFrame:
+    """The loaded feed records that a history holding `held` still lacks.
+
+    Each delivery is a batch, in arrival order. A record counts as seen if an earlier
+    batch or `held` has its order id and row hash; repeats within one batch all stay.
+    Only ids and hashes of the history are read, and only the feed's rows move whole.
+    """
+    pair = ["order_id", "_source_row_hash"]
+    rows = records.select(*HISTORY_COLUMNS, F.struct("received_at", "file_name", "content_sha256").alias("_batch"))
+    first = rows.groupBy(*pair).agg(F.min("_batch").alias("_batch")).join(held.select(*pair), pair, "left_anti")
+    return rows.join(first, [*pair, "_batch"], "left_semi").select(*HISTORY_COLUMNS)
+
+
+def unseen_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of one full load whose order id and row hash are not in `held`."""
+    pair = ["order_id", "_source_row_hash"]
+    return rows.select(*HISTORY_COLUMNS).join(held.select(*pair), pair, "left_anti").select(*HISTORY_COLUMNS)
 
 
 def append_changed_rows(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """The history: snapshot rows, then each batch's records whose pair was not yet present.
-
-    `snapshot` holds the history columns (items as text); `records` holds
-    loaded feed records with `received_at`, `file_name` and `content_sha256`.
-    A pair's rows are kept from the first batch that brought it, all of them,
-    so repeats within one batch stay and a replayed batch adds nothing.
-    Computed as a min aggregate per pair and a join back, which combines a hot
-    pair map-side instead of sorting it in one task.
-    """
-    rows = snapshot.select(*HISTORY_COLUMNS, batch_key(False).alias("_batch")).unionByName(
-        records.select(
-            *HISTORY_COLUMNS, batch_key(True, "received_at", "file_name", "content_sha256").alias("_batch")
-        )
-    )
-    first = rows.groupBy("order_id", "_source_row_hash").agg(F.min("_batch").alias("_batch"))
-    kept = rows.join(first, ["order_id", "_source_row_hash", "_batch"], "left_semi")
-    return kept.select(*HISTORY_COLUMNS)
+    """The history: all snapshot rows, then each delivery's records not yet present."""
+    return snapshot.select(*HISTORY_COLUMNS).unionByName(unseen_versions(records, snapshot))
+
+
+def with_parsed_items(orders: DataFrame) -> DataFrame:
+    """Raw rows with items parsed, keeping each row's own hash and load stamp."""
+    return orders.select(*HISTORY_COLUMNS).withColumn("order_items", parse_items("order_items"))
 
 
 def current_orders(history: DataFrame) -> DataFrame:
@@ -62,9 +62,12 @@ def current_orders(history: DataFrame) -> DataFrame:
 
 
 def latest_delta(records: DataFrame) -> DataFrame:
-    """One loaded record per order id: the latest delivery, then the last record in it."""
+    """One loaded record per order id: the latest delivery, then the last record in it.
+
+    Between files that arrived at the same instant, the greater name wins.
+    """
     latest = latest_per_key(
-        records, keys=["order_id"], order_by=["received_at", "record_number"],
+        records, keys=["order_id"], order_by=["received_at", "record_number", "file_name", "_source_row_hash"],
         payload=[c for c in HISTORY_COLUMNS if c != "order_id"],
     )
     return latest.select(*HISTORY_COLUMNS)
@@ -142,3 +145,26 @@ def source_freshness(
         .otherwise(F.lit("pass"))
     )
     return newest.select("newest_received_at", age.alias("age_seconds"), status.alias("status"))
+
+
+def change_log(history: DataFrame) -> DataFrame:
+    """One row per field that differs between an order's version and the version before.
+
+    An order's version at an instant is its row with that load stamp, the one with the
+    greatest hash if there are several. Orders that never changed are left out before
+    their texts are sorted.
+    """
+    stamps = history.groupBy("order_id").agg(F.min("_loaded_at").alias("_first"), F.max("_loaded_at").alias("_last"))
+    changed = history.join(stamps.where(F.col("_first") < F.col("_last")), "order_id", "left_semi")
+    fields = [c for c in EXTRACT_COLUMNS if c != "order_id"]
+    versions = latest_per_key(changed, ["order_id", "_loaded_at"], ["_source_row_hash"], fields)
+    by_time = Window.partitionBy("order_id").orderBy("_loaded_at")
+    pairs = versions.select(
+        "order_id", F.col("_loaded_at").alias("changed_at"), F.row_number().over(by_time).alias("_version"),
+        F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lag(c).over(by_time).alias("old_value"), F.col(c).alias("new_value"))
+            for c in fields
+        ]).alias("_fields"),
+    )
+    each = pairs.where(F.col("_version") > 1).select("order_id", "changed_at", F.inline("_fields"))
+    return each.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -173,6 +173,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_records(records: DataFrame) -> DataFrame:
+    """Rejected records with the values found, so that they can be mended and delivered again."""
+    return records.where(F.col("reason").isNotNull()).select(
+        "file_name", "received_at", "content_sha256", F.col("record_number").cast("int").alias("record_number"), "reason", "fields"
+    )
+
+
 def load_results(deliveries: DataFrame, records: DataFrame, already_taken: DataFrame | None = None) -> DataFrame:
     """One verdict row per delivery row, with record counts for the taken ones.
 

@@ -1,23 +1,13 @@
 """Streaming the delta feed into the raw history, current orders and the weekly report.
 
-Deliveries (file_name, received_at, content) arrive as a stream, in arrival
-order. Each micro-batch is processed with `foreachBatch`:
-
-1. deliveries whose name and content were taken in an earlier micro-batch
-   are skipped, the rest are split into records, and loaded and rejected
-   records are written to their tables;
-2. optionally the loaded records are appended to the raw history and the
-   current-orders table is republished;
-3. optionally they are upserted into the snapshot orders and the weekly
-   product report is republished.
-
-Exactly-once: every table a micro-batch appends to is partitioned by
-`batch_id` and written with dynamic partition overwrite, and every lookup of
-earlier state reads only partitions of smaller batch ids. A micro-batch that
-is replayed after a crash therefore rewrites the same rows. Published tables
-(current orders, snapshot orders, weekly report) are replaced atomically and
-their updates are idempotent. The stream checkpoint lives under the shared
-folder, so a restarted query resumes after the last committed micro-batch.
+Deliveries (file_name, received_at, content) arrive as a stream, in arrival order. Each
+micro-batch is one load of a `LoadStore`: the deliveries taken, their records, rejected
+records with their text, and optionally the rows added to the raw history and the
+weeks recomputed in the product report. Readers see all of it at the commit, or nothing.
+
+Exactly-once: a delivery is known by its name and content. A micro-batch replayed after
+its commit finds all its deliveries taken; one that broke off before left nothing that
+counts. So a stream continues rightly in a new application, even with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -30,25 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans import history as h
-from basketry.plans import models as m
+from basketry.plans import rollup
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT
 from basketry.sources import feed
-from basketry.functions.parsing import parse_items
+from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import with_audit_columns
-from basketry.sources.warehouse import Warehouse
 
-TAKEN = "feed_taken"
-LOADED = "feed_loaded"
-REJECTED = "feed_rejected"
+TAKEN = "taken_deliveries"
 RECORDS = "feed_records"
+QUARANTINE = "rejected_records"
 HISTORY = "orders_history"
-CURRENT = "orders_current"
-UPSERTED = "orders_upserted"
-WEEKLY = "agg_weekly_product_sales_live"
 
 
 @dataclass
 class FeedStreamSettings:
+    """`keep_history` and `keep_weekly` start from `snapshot`, which they need."""
+
     keep_history: bool = False
     keep_weekly: bool = False
     snapshot: DataFrame | None = None
@@ -58,127 +45,60 @@ class FeedStreamSettings:
 class FeedProcessor:
     """The `foreachBatch` function and the tables it maintains."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, settings: FeedStreamSettings):
-        self.spark = spark
-        self.warehouse = warehouse
+    def __init__(self, store: LoadStore, settings: FeedStreamSettings):
+        self.store = store
         self.settings = settings
 
-    # -- table helpers --------------------------------------------------------
-
-    def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
-        if not self.warehouse.exists(name):
-            return None
-        return self.warehouse.table(name).where(F.col("batch_id") < batch_id)
-
-    def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Replace this micro-batch's partition of `name` with `df`.
-
-        The rows are first written to a scratch table, because they may be
-        computed from earlier partitions of the same table.
-        """
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if not self.warehouse.exists(name):
-            rows.write.format("parquet").partitionBy("batch_id").saveAsTable(self.warehouse.qualified(name))
-            return
-        incoming = self.warehouse.write_table(rows, f"{name}__incoming")
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "dynamic")
-        try:
-            incoming.select(*self.warehouse.table(name).columns).write.insertInto(
-                self.warehouse.qualified(name), overwrite=True
-            )
-        finally:
-            self.spark.conf.set(setting, before)
-        self.spark.catalog.refreshTable(self.warehouse.qualified(name))
-
     def seed(self) -> None:
-        """Start the history and the upserted orders from the snapshot, once.
-
-        Each table is looked for on its own, so a start that broke off between two
-        writes is completed by the next one.
-        """
-        snap = self.settings.snapshot
-        if snap is None:
+        """Start the history and the weekly report from the snapshot, where they are missing."""
+        keep = self.settings
+        history = keep.keep_history and self.store.table(HISTORY) is None
+        weekly = keep.keep_weekly and self.store.table(rollup.REPORT) is None
+        if not history and not weekly:
             return
-        rows = with_audit_columns(snap, self.settings.snapshot_loaded_at)
+        rows = with_audit_columns(keep.snapshot, keep.snapshot_loaded_at)
+        load = self.store.begin()
+        if history:
+            load.write(HISTORY, rows)
+        if weekly:
+            rollup.start_rollup(load, rows)
+        load.commit()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        load = self.store.begin()
+        taken = feed.taken_deliveries(feed.with_content_key(batch), self.store.table(TAKEN))
+        # The CSV split is the only Python step; all later steps read its stored records.
+        records = load.write(RECORDS, feed.delivery_records(taken))
+        load.write(TAKEN, taken.select("file_name", "content_sha256", "received_at"))
+        load.write(QUARANTINE, feed.quarantined_records(records))
+        loaded = feed.loaded_records(records)
         if self.settings.keep_history:
-            if not self.warehouse.exists(HISTORY):
-                self._write_batch(rows, HISTORY, -1)
-            if not self.warehouse.exists(CURRENT):
-                self.warehouse.publish(h.current_orders(self.warehouse.table(HISTORY)).select(*h.HISTORY_COLUMNS), CURRENT)
+            load.write(HISTORY, h.unseen_versions(loaded, self.store.table(HISTORY)))
         if self.settings.keep_weekly:
-            if not self.warehouse.exists(UPSERTED):
-                self.warehouse.publish(rows, UPSERTED)
-            if not self.warehouse.exists(WEEKLY):
-                self._publish_weekly(self.warehouse.table(UPSERTED))
+            rollup.merge_into_rollup(self.store, load, loaded)
+        load.commit()
 
-    def _publish_weekly(self, orders: DataFrame) -> None:
-        """Recompute the weekly report from the upserted orders and publish it."""
-        raw = typed_raw(orders)
-        staged = m.stg_orders(raw)
-        lines = m.fct_order_item(m.stg_order_items(staged), staged)
-        self.warehouse.publish(m.agg_weekly_product_sales(lines), WEEKLY)
 
-    # -- the micro-batch ------------------------------------------------------------
+def loaded_rows(store: LoadStore) -> DataFrame:
+    """Every record loaded so far."""
+    return feed.loaded_records(store.table(RECORDS))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = feed.with_content_key(batch)
-        taken = feed.taken_deliveries(deliveries, self._earlier(TAKEN, batch_id))
-        # Split the files once and store the records: the CSV split is the
-        # only Python step, and both the loaded and the rejected tables read it.
-        self._write_batch(feed.delivery_records(taken), RECORDS, batch_id)
-        self._write_batch(taken.select("file_name", "content_sha256", "received_at"), TAKEN, batch_id)
-        records = self.warehouse.table(RECORDS).where(F.col("batch_id") == batch_id).drop("batch_id")
-        self._write_batch(feed.rejected_records(records), REJECTED, batch_id)
-        self._write_batch(feed.loaded_records(records), LOADED, batch_id)
-        loaded = self.warehouse.table(LOADED).where(F.col("batch_id") == batch_id).drop("batch_id")
-        if self.settings.keep_history:
-            self._append_history(loaded, batch_id)
-        if self.settings.keep_weekly:
-            orders = self.warehouse.table(UPSERTED) if self.warehouse.exists(UPSERTED) else loaded.select(*h.HISTORY_COLUMNS).limit(0)
-            self._publish_weekly(self.warehouse.publish(h.upsert_orders(orders, loaded), UPSERTED))
-
-    def _append_history(self, loaded: DataFrame, batch_id: int) -> None:
-        """Append unseen (order_id, hash) pairs, then republish the changed current rows."""
-        earlier = self._earlier(HISTORY, batch_id)
-        before = (earlier if earlier is not None else loaded).select(*h.HISTORY_COLUMNS)
-        if earlier is None:
-            before = before.limit(0)
-        candidates = h.append_changed_rows(before.limit(0), loaded)
-        fresh = candidates.join(before.select("order_id", "_source_row_hash"), ["order_id", "_source_row_hash"], "left_anti")
-        self._write_batch(fresh, HISTORY, batch_id)
-        added = self.warehouse.table(HISTORY).where(F.col("batch_id") == batch_id).select(*h.HISTORY_COLUMNS)
-        current = self.warehouse.table(CURRENT) if self.warehouse.exists(CURRENT) else added.limit(0)
-        touched = added.select("order_id").distinct()
-        unchanged = current.join(touched, "order_id", "left_anti")
-        contenders = current.join(touched, "order_id", "left_semi").unionByName(added)
-        updated = unchanged.unionByName(h.current_orders(contenders)).select(*h.HISTORY_COLUMNS)
-        self.warehouse.publish(updated, CURRENT)
-
-
-def typed_raw(orders: DataFrame) -> DataFrame:
-    """Raw rows with items parsed, keeping each row's own hash and load stamp."""
-    return orders.select(
-        *[c for c in h.HISTORY_COLUMNS if c not in ("order_items", "_source_row_hash", "_loaded_at")],
-        parse_items("order_items").alias("order_items"),
-        "_source_row_hash",
-        "_loaded_at",
-    )
+
+def current_orders(store: LoadStore) -> DataFrame:
+    """The latest version of each order in the history as of the last commit."""
+    return h.current_orders(store.table(HISTORY))
 
 
 def start_feed_stream(
-    spark: SparkSession,
     deliveries: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
+    store: LoadStore,
     settings: FeedStreamSettings | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over a streaming DataFrame of deliveries."""
-    processor = FeedProcessor(spark, warehouse, settings or FeedStreamSettings())
+    """Start the stream over a streaming DataFrame of deliveries; its checkpoint lies beside the store's tables."""
+    processor = FeedProcessor(store, settings or FeedStreamSettings())
     processor.seed()
-    writer = deliveries.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
+    writer = deliveries.writeStream.foreachBatch(processor).option("checkpointLocation", f"{store.location}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,15 +1,14 @@
 """Delta feed loading, history, upserts and the stream, against brute-force statements."""
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS, extract_row_hash
 from basketry.plans import history as h
 from basketry.sources import feed
+from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import with_audit_columns
-from basketry.sources.warehouse import Warehouse
 from basketry.streaming import feed_stream
 from tests.helpers import EXTRACT_SCHEMA, item, items
 
@@ -149,19 +148,18 @@ def test_load_drift_compares_hash_sets(spark):
 
 
 def test_stream_survives_restart_and_matches_batch(spark, scratch):
-    warehouse = Warehouse(spark, database=f"stream_{uuid.uuid4().hex[:8]}")
     landing = f"{scratch}/landing"
     rows = deliveries(spark).orderBy("received_at").collect()
     schema = "file_name string, received_at timestamp, content string"
-    checkpoint = f"{scratch}/checkpoint"
     for part in (rows[:4], rows[4:]):
+        store = LoadStore(spark, f"{scratch}/store")
         for r in part:
             spark.createDataFrame([r], schema).coalesce(1).write.mode("append").parquet(landing)
         stream = feed_stream.read_deliveries_stream(spark, landing, files_per_trigger=1)
-        query = feed_stream.start_feed_stream(spark, stream, warehouse, checkpoint)
+        query = feed_stream.start_feed_stream(stream, store)
         query.awaitTermination()
     streamed = sorted((r.file_name, r.record_number, r._source_row_hash)
-                      for r in warehouse.table(feed_stream.LOADED).collect())
+                      for r in feed_stream.loaded_rows(store).collect())
     dels = feed.with_content_key(deliveries(spark))
     batch = feed.loaded_records(feed.delivery_records(feed.taken_deliveries(dels)))
     assert streamed == sorted((r.file_name, r.record_number, r._source_row_hash) for r in batch.collect())
