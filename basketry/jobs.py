@@ -17,17 +17,18 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS
 from basketry.operators import nested
-from basketry.plans import build, history, metrics, reports, rollup
+from basketry.plans import build, buying, history, metrics, quarantine, reports, rollup
 from basketry.plans import models as m
 from basketry.plans import quality as q
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT, STORED_MODELS, OrderModels
 from basketry.sources import feed, load_log, snapshot
-from basketry.sources.extract import read_table
+from basketry.sources.extract import ExtractError, read_table
 from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
@@ -214,7 +215,7 @@ def check_facts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check over the raw table and the seven models, one verdict each.
 
-    The dimension and the facts are published only if no error check fails.
+    The models are published only if no error check fails.
     """
     return gated_release(spark, warehouse_for(spark, data_dir), snapshot_rows(spark, data_dir))
 
@@ -233,10 +234,47 @@ def gated_release(spark: SparkSession, warehouse: Warehouse, raw: DataFrame, acc
     except q.QualityGateFailed as failed:
         log.warning("nothing published: %s", failed)
     else:
-        built.release(STORED_MODELS)
+        built.release()
     return stored
 
 
+def quarantine_failing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that would fail an error check, with the reasons; their rows go to a quarantine table as received."""
+    warehouse, extract = warehouse_for(spark, data_dir), source_table(spark, data_dir, "order_extract")
+    failing = warehouse.publish(quarantine.failing_orders(extract), "failing_orders")
+    warehouse.publish(quarantine.rows_of_orders(extract, failing, keep=True), "orders_quarantine")
+    return failing
+
+
+RELEASE_SCHEMA = "release string, failed_checks long, warned_checks long, published boolean, live_orders long, live_lines long"
+
+
+def try_release(warehouse: Warehouse, extract: DataFrame, loaded_at: dt.datetime, accepted_products=q.DEFAULT_ACCEPTED_PRODUCTS) -> tuple:
+    """Load, build, check and publish an extract if it passes.
+
+    Returns the numbers of failed and warned checks (None if it couldn't be loaded or
+    built), whether it was published, and the orders and lines that readers now see.
+    """
+    failed = warned = None
+    try:
+        raw = snapshot.load_snapshot(warehouse, extract, loaded_at, table="orders_candidate")
+        report = gated_release(warehouse.spark, warehouse, raw, accepted_products)
+        failed, warned = report.agg(F.count_if(F.col("status") == "fail"), F.count_if(F.col("status") == "warn")).first()
+    except (ExtractError, PySparkException) as stopped:
+        log.warning("nothing published: %s", stopped)
+    live = [warehouse.table(name).count() if warehouse.exists(name) else None for name in ("fct_order", "fct_order_item")]
+    return failed, warned, failed == 0, *live
+
+
+def gated_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to publish the extract as received, then without the orders that fail checks; one row per release."""
+    warehouse, extract = warehouse_for(spark, data_dir, f"releases_{uuid.uuid4().hex[:8]}"), source_table(spark, data_dir, "order_extract")
+    failing = warehouse.table(warehouse.store(quarantine.failing_orders(extract), "failing_orders"))
+    releases = {"as_received": extract, "held_back": quarantine.rows_of_orders(extract, failing, keep=False)}
+    outcomes = [(name, *try_release(warehouse, rows, DEFAULT_LOAD_INSTANT)) for name, rows in releases.items()]
+    return spark.createDataFrame(outcomes, RELEASE_SCHEMA)
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot, then build the models behind the error checks."""
     warehouse = warehouse_for(spark, data_dir)
@@ -292,6 +330,13 @@ def ask_metric_question(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metric_query(model, ["turnover", "number of orders"], ["week commencing"], {"reachable": True})
 
 
+def ask_question_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, orders and buyers per product, asked for by table and name."""
+    mm = snapshot_models(spark, data_dir)
+    model = metrics.Star(mm.fct_order_item, mm.fct_order, mm.dim_customer)
+    return metrics.metric_query(model, ["line items.units", "purchases.number of orders", "Buyers.customers"], ["order lines.SKU"])
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     by_product = metrics.revenue_by_product(snapshot_models(spark, data_dir).fct_order_item)
     return metrics.top_products(by_product, "total_revenue", k)
@@ -325,7 +370,7 @@ def cross_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fill_missing_weeks(snapshot_models(spark, data_dir).agg_weekly_product_sales)
+    return reports.fill_missing_weeks(snapshot_models(spark, data_dir, store=("agg_weekly_product_sales",)).agg_weekly_product_sales)
 
 
 def approx_weekly_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +381,17 @@ def approx_customers_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_customers_per_week(snapshot_models(spark, data_dir).fct_order_item)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = warehouse_for(spark, data_dir)
+    sets = warehouse.store(buying.baskets(snapshot_models(spark, data_dir).fct_order_item), "baskets")
+    return buying.products_bought_together(warehouse.table(sets))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    mm = snapshot_models(spark, data_dir)
+    return buying.customer_retention(mm.stg_orders, mm.fct_order_item)
+
+
 # --- delta feed, batch form ---------------------------------------------------------
 
 

@@ -9,7 +9,8 @@ filters by a line-level dimension, order and customer counts become exact
 distinct counts over the selected lines.
 
 Questions name metrics and dimensions by their names or synonyms, which
-resolve case-insensitively before anything runs; unknown names are errors.
+resolve case-insensitively before anything runs; unknown names are errors. A name can
+be qualified by its table (`purchases.number of orders`).
 """
 
 from __future__ import annotations
@@ -39,6 +40,12 @@ DIMENSION_SYNONYMS = {
     "customer_name": ("client name",),
     "has_valid_contact": ("reachable", "contactable"),
 }
+# Tables that a name can be qualified with, and their synonyms.
+TABLE_SYNONYMS = {
+    "customers": ("clients", "buyers"),
+    "orders": ("purchases",),
+    "items": ("order lines", "line items"),
+}
 LINE_DIMENSIONS = ("product_id", "product_name", "week_start", "order_date")
 CUSTOMER_DIMENSIONS = ("customer_name", "has_valid_contact")
 LINE_METRICS = ("total_revenue", "total_quantity", "line_count")
@@ -58,20 +65,31 @@ def _lookup(table: Mapping[str, Sequence[str]]) -> dict[str, str]:
 
 _METRICS = _lookup(METRIC_SYNONYMS)
 _DIMENSIONS = _lookup(DIMENSION_SYNONYMS)
+_TABLES = _lookup(TABLE_SYNONYMS)
+
+
+def _table_of(name: str) -> str:
+    """The table that declares a metric or dimension."""
+    if name in LINE_METRICS or name in LINE_DIMENSIONS:
+        return "items"
+    return "orders" if name == "order_count" else "customers"
+
+
+def _resolve(asked: str, declared: Mapping[str, str], kind: str) -> str:
+    """The declared name for `name` or `table.name`; a table must itself declare the name."""
+    table, point, name = asked.rpartition(".")
+    found = declared.get(name.strip().lower())
+    if found is None or (point and _TABLES.get(table.strip().lower()) != _table_of(found)):
+        raise UnknownName(f"unknown {kind} {asked!r}")
+    return found
 
 
 def resolve_metric(name: str) -> str:
-    try:
-        return _METRICS[name.strip().lower()]
-    except KeyError:
-        raise UnknownName(f"unknown metric {name!r}") from None
+    return _resolve(name, _METRICS, "metric")
 
 
 def resolve_dimension(name: str) -> str:
-    try:
-        return _DIMENSIONS[name.strip().lower()]
-    except KeyError:
-        raise UnknownName(f"unknown dimension {name!r}") from None
+    return _resolve(name, _DIMENSIONS, "dimension")
 
 
 @dataclass(frozen=True)
@@ -96,6 +114,23 @@ def line_metric(name: str) -> Column:
     raise UnknownName(name)
 
 
+def line_metrics_with_counts(lines: DataFrame, dims: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Line metrics and exact counts of the orders and customers behind the lines, by `dims`.
+
+    Lines are first summed per order, since exact counts of two columns copy every row.
+    """
+    sums = [m for m in metrics if m in LINE_METRICS]
+    per_order = lines.groupBy(*dims, "order_id", "customer_id").agg(F.count(F.lit(1)).alias("_lines"), *map(line_metric, sums))
+    totals = {
+        "total_revenue": F.sum("total_revenue").cast("decimal(38,2)"),
+        "total_quantity": F.sum("total_quantity"),
+        "line_count": F.coalesce(F.sum("line_count"), F.lit(0)),
+        "order_count": F.count_distinct("order_id"),
+        "customer_count": F.count_distinct("customer_id"),
+    }
+    return per_order.groupBy(*dims).agg(*[totals[m].alias(m) for m in metrics])
+
+
 def _apply_filters(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     for dim, value in filters.items():
         df = df.where(F.col(dim).isNull() if value is None else F.col(dim) == F.lit(value))
@@ -126,12 +161,9 @@ def metric_query(
     lines = _apply_filters(lines, flt)
 
     parts: list[DataFrame] = []
+    if line_level and {"order_count", "customer_count"} & set(mets):
+        return line_metrics_with_counts(lines, dims, mets)
     line_aggs = [line_metric(m) for m in mets if m in LINE_METRICS]
-    if line_level:
-        if "order_count" in mets:
-            line_aggs.append(F.countDistinct("order_id").alias("order_count"))
-        if "customer_count" in mets:
-            line_aggs.append(F.countDistinct("customer_id").alias("customer_count"))
     if line_aggs:
         parts.append(lines.groupBy(*dims).agg(*line_aggs))
     if not line_level and "order_count" in mets:
@@ -179,13 +211,7 @@ def revenue_by_product_name(items: DataFrame) -> DataFrame:
 
 
 def metrics_by_week(items: DataFrame) -> DataFrame:
-    return items.groupBy("week_start").agg(
-        line_metric("total_revenue"),
-        line_metric("total_quantity"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("order_id").alias("order_count"),
-        F.countDistinct("customer_id").alias("customer_count"),
-    )
+    return line_metrics_with_counts(items, ["week_start"], list(METRIC_SYNONYMS))
 
 
 def orders_by_date(items: DataFrame) -> DataFrame:

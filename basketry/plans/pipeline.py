@@ -52,10 +52,9 @@ class OrderModels:
         self.held[name] = self.warehouse.store(df, name)
         return self.warehouse.table(self.held[name])
 
-    def release(self, names) -> None:
-        """Publish models that were stored but held back."""
-        for name in names:
-            self.warehouse.release(name, self.held[name])
+    def release(self) -> None:
+        """Publish all models that were stored but held back, together or not at all."""
+        self.warehouse.release_together(self.held)
 
     @cached_property
     def stg_orders(self) -> DataFrame:

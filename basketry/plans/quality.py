@@ -148,28 +148,18 @@ def check_total_mismatch(order_facts: DataFrame) -> DataFrame:
 
 def check_nonnegative_measures(item_facts: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines with quantity <= 0 or a negative price or line total, and negative order totals."""
-    line_rules = [("quantity", 0, False), ("unit_price", 0, True), ("line_total", 0, True)]
-    parts = [
-        c.below(item_facts, col, lo, inclusive).select(
-            F.lit("fct_order_item").alias("relation"),
-            F.lit(col).alias("column_name"),
-            "order_id",
-            F.col(col).cast("decimal(38,2)").alias("value"),
-        )
-        for col, lo, inclusive in line_rules
-    ]
-    parts.append(
-        c.below(orders, "order_total", 0, True).select(
-            F.lit("stg_orders").alias("relation"),
-            F.lit("order_total").alias("column_name"),
-            "order_id",
-            F.col("order_total").cast("decimal(38,2)").alias("value"),
-        )
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def violations(df: DataFrame, relation: str, rules: list[tuple[str, bool]]) -> DataFrame:
+        """One row per broken rule (column, zero allowed), all found in one pass."""
+        broken = F.array(*[
+            F.when(c.below_condition(col, 0, inclusive), F.struct(F.lit(col).alias("column_name"), F.col(col).cast("decimal(38,2)").alias("value")))
+            for col, inclusive in rules
+        ])
+        found = df.select("order_id", F.explode(F.array_compact(broken)).alias("v"))
+        return found.select(F.lit(relation).alias("relation"), "v.column_name", "order_id", "v.value")
+
+    lines = violations(item_facts, "fct_order_item", [("quantity", False), ("unit_price", True), ("line_total", True)])
+    return lines.unionByName(violations(orders, "stg_orders", [("order_total", True)]))
 
 
 def check_weekly_measures(weekly: DataFrame) -> DataFrame:

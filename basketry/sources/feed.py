@@ -50,8 +50,8 @@ def is_order_file(name: Column | str) -> Column:
     return c.rlike(r"\A(?:" + FEED_FILE_PATTERN + r")\z")
 
 
-def split_csv_records(text: str | None) -> list[dict]:
-    """The records after the header line, numbered from 1.
+def split_csv_records(text: str | None, first: int = 1) -> list[dict]:
+    """The records from number `first` on; the header line is number 0.
 
     LF or CR LF ends a record; a line break inside quotes belongs to the value,
     and so does a CR that no LF follows. A field may be of any length: one
@@ -67,7 +67,7 @@ def split_csv_records(text: str | None) -> list[dict]:
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     out = []
     for number, fields in enumerate(reader):
-        if number == 0:
+        if number < first:
             continue
         out.append({"record_number": number, "fields": [f.replace(stand_in, "\r") for f in fields] if lone else fields})
     return out
@@ -78,12 +78,27 @@ def csv_records(content: pd.Series) -> pd.Series:
     return content.map(split_csv_records)
 
 
+@pandas_udf(RECORD_TYPE)
+def csv_table(content: pd.Series) -> pd.Series:
+    """As `csv_records`, with the header line as record 0."""
+    return content.map(lambda text: split_csv_records(text, first=0))
+
+
 # Ship this module's functions to Python workers by value, so the UDF runs
 # even where the package is importable only on the driver (for example when
 # it was added to sys.path at run time rather than installed or --py-files'd).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def file_columns() -> list[Column]:
+    """Rows of Spark's binary file source as deliveries; content that isn't UTF-8 text is NULL."""
+    return [
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    ]
+
+
 def with_content_key(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("content_sha256", F.sha2(F.col("content"), 256))
 

@@ -16,7 +16,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans import history as h
@@ -121,15 +120,10 @@ def read_landing_folder_stream(spark: SparkSession, folder: str, files_per_trigg
     """Deliveries straight from a landing folder of delivered files, one row per file.
 
     The file's name, its modification time as the arrival time and its bytes
-    decoded as UTF-8 text; every file is listed so the load history can report
+    as text; every file is listed so the load history can report
     the ones that are not order files.
     """
     reader = spark.readStream.format("binaryFile")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(folder)
-    return files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
-    )
+    return reader.load(folder).select(*feed.file_columns())
