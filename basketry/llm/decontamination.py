@@ -40,27 +40,29 @@ class TestSuffixes:
 def test_suffixes(items: list[tuple[str, str | None]], window: int) -> TestSuffixes:
     """Each run of `window` words of an item; a shorter item that has words is one run."""
     column = pa.array([text for _, text in items], pa.string())
-    rows, lengths, owners, places, at, row = [], [], [], [], 0, 0
+    words, lengths, owners, places, at, row = [np.zeros((0, window), np.uint64)], [], [], [], 0, 0
     for text in text_slices(column):
         found = words_of(text, ALPHANUMERIC)
-        for low, high in zip(found.rows[:-1], found.rows[1:]):
-            size = min(window, high - low)
-            for start in range(low, high - size + 1) if size else ():
-                rows.append(np.r_[found.hashes[start : start + size], np.zeros(window - size, np.uint64)])
-                lengths.append(size)
-                owners.append(row)
-                places.append(at + start)
-            row += 1
+        sizes = np.diff(found.rows)
+        length = np.minimum(window, sizes)
+        count = np.where(sizes > 0, sizes - length + 1, 0)
+        owner = np.repeat(np.arange(len(sizes)), count)
+        start = found.rows[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        inside = np.arange(window) < length[owner, None]
+        words.append(np.where(inside, found.hashes[np.where(inside, start[:, None] + np.arange(window), 0)] if len(start) else np.uint64(0), np.uint64(0)))
+        lengths.append(length[owner])
+        owners.append(owner + row)
+        places.append(at + start)
+        row += len(sizes)
         at += len(found.hashes) + window
-    words = np.array(rows, np.uint64).reshape(-1, window)
-    length = np.array(lengths, np.int64)
-    leads = {}
-    for size in range(1, _LEAD + 1):
-        chosen = words[length == size] if size < _LEAD else words[length >= size]
+    joined = [np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (lengths, owners, places)]
+    table, leads = np.concatenate(words), {}
+    for size in range(1, min(_LEAD, window) + 1):
+        chosen = table[joined[0] == size] if size < min(_LEAD, window) else table[joined[0] >= size]
         if len(chosen):
             leads[size] = np.zeros(1 << _FILTER_BITS, bool)
-            leads[size][_low_bits(np.array([runs_of(row[:size], size)[0] for row in chosen], np.uint64))] = True
-    return TestSuffixes(words, length, np.array(owners, np.int64), np.array(places, np.int64), [name for name, _ in items], leads)
+            leads[size][_low_bits(runs_of(np.ascontiguousarray(chosen[:, :size]).ravel(), size)[::size])] = True
+    return TestSuffixes(table, *joined, [name for name, _ in items], leads)
 
 
 def _low_bits(hashes: np.ndarray) -> np.ndarray:
@@ -89,12 +91,17 @@ def occurrences(hashes: np.ndarray, rows: np.ndarray, test: TestSuffixes) -> tup
     keys = _sortable(suffixes)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    highest = np.where(np.arange(window) < test.length[:, None], test.words, np.uint64(2**64 - 1))
-    low = np.searchsorted(keys, _sortable(test.words), "left")
+    # Windows whose first word begins no suffix here need no search.
+    begins = np.zeros(1 << _FILTER_BITS, bool)
+    begins[_low_bits(hashes[starts])] = True
+    sought = np.flatnonzero(begins[_low_bits(test.words[:, 0])])
+    lowest = test.words[sought]
+    highest = np.where(np.arange(window) < test.length[sought, None], lowest, np.uint64(2**64 - 1))
+    low = np.searchsorted(keys, _sortable(lowest), "left")
     count = np.searchsorted(keys, _sortable(highest), "right") - low
     which = np.repeat(np.arange(len(low)), count)
     inside = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-    return starts[order[low[which] + inside]], which
+    return starts[order[low[which] + inside]], sought[which]
 
 
 def _longest(position: np.ndarray, which: np.ndarray, test: TestSuffixes) -> int:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from basketry.llm.joins import document_key
+
 #: A run of characters other than white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that are sorted together; a larger source is cut into ranges of keys.
@@ -94,15 +96,17 @@ def mix_sources(
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + rest).cast("long").alias("taken"), "weight")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents of a mix, whole: each as often as the words taken of it come closest to.
 
-    Documents that the mix takes no words of, or less than half, are left out. Ids must not repeat.
+    Documents that the mix takes no words of, or less than half, are left out. Rows with
+    the same id and text share what is taken of them equally.
     """
-    copies = mix_sources(docs, id_col, **options).select(
-        F.col("doc_id").alias("__mixed"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("__copies")
+    keyed = docs.withColumn("__key", document_key(id_col, text_col))
+    copies = mix_sources(keyed, "__key", text_col, **options).groupBy(F.col("doc_id").alias("__mixed")).agg(
+        F.round(F.avg("taken") / F.greatest(F.first("size"), F.lit(1))).cast("int").alias("__copies")
     )
     return (
-        docs.join(copies.where("__copies > 0"), F.col(id_col) == F.col("__mixed"))
+        keyed.join(copies.where("__copies > 0"), F.col("__key") == F.col("__mixed"))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
     )

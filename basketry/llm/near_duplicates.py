@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.groups import components, in_cells, stars, whole_groups
-from basketry.llm.joins import join_counted
+from basketry.llm.joins import document_key, join_counted
 from basketry.llm.tokens import SPACED, mix, runs_of, text_slices, words_of
 
 BINS = 256
@@ -29,6 +29,8 @@ BANDS = BINS // BAND_BINS
 SKETCH_SLACK = 0.13
 BUCKET_CELL_ROWS = 2000
 CLUSTER_CELL_ROWS = 1000
+#: A set that more than this share of all rows have is joined by broadcast; there are fewer than 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
 _BORROW = (mix(np.arange(BINS * 2048, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(BINS, 2048)
 
 
@@ -66,15 +68,22 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return lowest[source]
 
 
+def _node(shingles: np.ndarray) -> int | None:
+    """A number that stands for a whole set; an empty set has none."""
+    if not len(shingles):
+        return None
+    with np.errstate(over="ignore"):
+        both = shingles.sum(dtype=np.uint64) ^ mix(np.bitwise_xor.reduce(shingles, keepdims=True) + np.uint64(len(shingles)))[0]
+    return int(both.astype(np.int64))
+
+
 def _sketched(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, sketches = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
-                with np.errstate(over="ignore"):
-                    both = shingles.sum(dtype=np.uint64) ^ mix(np.bitwise_xor.reduce(shingles, keepdims=True) + np.uint64(len(shingles)))[0] if len(shingles) else None
-                nodes.append(None if both is None else int(both.astype(np.int64)))
+                nodes.append(_node(shingles))
                 sketches.append(sketch(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
@@ -125,10 +134,12 @@ def _edges(hubs: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
 
 
 def _hashed_sets(words: int):
+    """The set of each (node, text), without texts that only share their id with the node's."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.large_binary()).cast(pa.binary())], ["node", "shingles"])
+            found = [(node, s.tobytes()) for node, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)) if _node(s) == node]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["node", "shingles"])
 
     return run
 
@@ -181,7 +192,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Documents with the same set are one node, so exact copies never meet in a bucket.
     nodes = sketched.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
     ).checkpoint()
     band = lambda b: F.xxhash64(b, F.substring("sketch", b * (2 * BAND_BINS) + 1, F.lit(2 * BAND_BINS)))
     keys = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
@@ -211,17 +222,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .mapInArrow(_exact_stars(percent), "hub long, node long")
     )
     roots = components(linked)
-    rooted = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.select("node", "first_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = rooted.join(smallest, "root").select("node", "component_id")
+    grouped = rooted.join(smallest, "root").select("node", "component_id", "copies").checkpoint()
     return (
-        sketched.select("doc_id", "node", "n_shingles").join(grouped, "node", "left")
+        _with_groups(sketched.select("doc_id", "node", "n_shingles"), grouped)
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
     )
 
 
+def _with_groups(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Add to each row the component of its node, null where it has none.
+
+    Rows of very frequent sets, and those without a set, stay where they are, so that no task gets all copies of one text.
+    """
+    least = HOT_SHARE * rows.count()
+    hot = F.broadcast(grouped.where(F.col("copies") > least).select("node", "component_id", F.lit(True).alias("is_hot")))
+    marked = rows.join(hot, "node", "left").withColumn("stays", F.col("is_hot").isNotNull() | F.col("node").isNull())
+    others = marked.where("not stays").select(rows.columns).join(grouped.where(F.col("copies") <= least).select("node", "component_id"), "node")
+    return marked.where("stays").select(others.columns).union(others)
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id, with all its columns."""
-    dropped = near_duplicates(docs, id_col, text_col, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("__dropped"))
-    return join_counted(docs, dropped.distinct().checkpoint(), F.col(id_col) == F.col("__dropped"), "left_anti")
+    """One row of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Here rows that share an id, or have none, are compared like any others, and a row that
+    repeats both id and text stays once. Texts without words are all kept.
+    """
+    keyed = docs.withColumn("__key", document_key(id_col, text_col))
+    found = near_duplicates(keyed, "__key", text_col, words, percent)
+    decided = (
+        found.where("n_shingles > 0").groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+        .where("not kept or n > 1").select(F.col("doc_id").alias("__decided"), "kept").checkpoint()
+    )
+    same = F.col("__key") == F.col("__decided")
+    left = join_counted(keyed, decided.where("not kept").select("__decided"), same, "left_anti")
+    repeated = decided.where("kept").select("__decided")
+    if not repeated.isEmpty():
+        once = join_counted(left, repeated, same, "left_semi").dropDuplicates(["__key"])
+        left = join_counted(left, repeated, same, "left_anti").union(once)
+    return left.drop("__key")

@@ -78,7 +78,29 @@ def test_near_duplicates_match_comparing_all_sets(spark):
 def test_one_of_each_group_stays_with_all_columns(docs):
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns
-    assert sorted({r.doc_id for r in left.collect()}) == [0, 3, 4, 5, 6, 7, 9, 10, 11, 20]
+    assert sorted(r.doc_id for r in left.collect()) == [0, 3, 4, 5, 6, 7, 9, 10, 11, 20]
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_texts(spark):
+    base = prose(100, 1)
+    edited, other, third = base + " end", prose(100, 2), prose(100, 3)
+    rows = [(5, base), (6, edited), (6, other), (None, base), (None, third), (None, third), (7, None), (7, None)]
+    left = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(left.collect(), key=str) == sorted([(5, base), (6, other), (None, third), (7, None), (7, None)], key=lambda r: f"Row(doc_id={r[0]}, text={r[1]!r})")
+
+
+def test_texts_that_share_an_id_are_not_taken_for_each_other(spark):
+    base, other = prose(100, 1), prose(100, 2)
+    close = " ".join(base.split()[:80] + prose(25, 4).split())
+    docs = spark.createDataFrame([(3, base), (3, close), (8, other), (9, other + " end"), (9, base)], "doc_id long, text string")
+    assert sorted({(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}) == [(3, 3), (8, 8), (9, 3), (9, 8)]
+
+
+def test_a_text_that_most_rows_hold_keeps_its_group(spark):
+    common = prose(60, 1)
+    rows = [(i, common) for i in range(3000)] + [(i, prose(60, i)) for i in range(3000, 6000)] + [(9000, common + " end"), (9001, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 3000 or i == 9000 else i for i, _ in rows}
 
 
 def test_a_group_larger_than_a_cell_is_compared_whole(spark):
@@ -126,6 +148,13 @@ def test_mix_meets_capped_targets(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_a_mix_holds_whole_documents_with_and_without_ids(spark):
+    rows = [(i if i % 3 else None, prose(20, i), "a") for i in range(300)] + [(1, prose(20, 1000), "a")] * 2
+    found = collections.Counter(r.text for r in mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert sum(found.values()) == pytest.approx(1.5 * len(rows), abs=2)
+    assert set(found) == {text for _, text, _ in rows} and all(1 <= found[text] <= 2 for _, text, _ in rows[:300])
+
+
 def test_shards_fit_unless_a_document_alone_does_not(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(2000)] + [(5000, "y" * 9000)] + [(7, "z" * 40)] * 500, "doc_id long, text string")
     shards = collections.defaultdict(list)
