@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.joins import join_spread
+
 
 def in_cells(members: DataFrame, group: str, member: str, size: str, cell_rows: int) -> DataFrame:
     """Deal each group's rows into cells in which every two of its rows meet at least once.
@@ -77,13 +79,18 @@ def stars(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np
     return np.concatenate(hubs), np.concatenate(reached)
 
 
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """The smallest of each node and its neighbours, and how many neighbours it has."""
+    return pairs.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("low", "node"))
+
+
 def components(edges: DataFrame, first: str = "hub", second: str = "node") -> DataFrame:
     """Label every node that has an edge with the smallest node it is connected with.
 
     Alternates two steps until the edges no longer change: each node hangs its larger
     neighbours, then its smaller ones and itself, on the smallest neighbour. Every step
-    is a grouped minimum and a join, so a node with very many edges is split among
-    tasks. Each round is checkpointed. Returns (node, root), roots included.
+    is a grouped minimum and a join in which the edges of a node with very many of them
+    stay spread over the tasks. Each step is checkpointed. Returns (node, root), roots included.
     """
     pairs = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
@@ -95,13 +102,11 @@ def components(edges: DataFrame, first: str = "hub", second: str = "node") -> Da
             break
         seen = state
         both = pairs.union(pairs.select("root", "node"))
-        lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("low", "node"))
-        hung = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
-        lowest = hung.groupBy("node").agg(F.min("root").alias("low"))
-        moved = hung.join(lowest, "node")
-        pairs = (
-            moved.select("node", F.col("low").alias("root"))
-            .union(moved.select(F.col("root").alias("node"), F.col("low").alias("root")))
-            .where("node != root").distinct().checkpoint()
+        hung = (
+            join_spread(both, _lowest(both), "node", "n", 2 * state[0]).where("root > node")
+            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct().checkpoint()
         )
+        moved = join_spread(hung, _lowest(hung), "node", "n", 2 * state[0])
+        ends = F.explode(F.array("node", "root")).alias("node")
+        pairs = moved.select(ends, F.col("low").alias("root")).where("node != root").distinct().checkpoint()
     return pairs.union(pairs.select("root", "root").distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.groups import components, in_cells, stars, whole_groups
-from basketry.llm.joins import document_key, join_counted
+from basketry.llm.joins import document_key, join_counted, join_spread
 from basketry.llm.tokens import SPACED, mix, runs_of, text_slices, words_of
 
 BINS = 256
@@ -29,8 +29,6 @@ BANDS = BINS // BAND_BINS
 SKETCH_SLACK = 0.13
 BUCKET_CELL_ROWS = 2000
 CLUSTER_CELL_ROWS = 1000
-#: A set that more than this share of all rows have is joined by broadcast; there are fewer than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
 _BORROW = (mix(np.arange(BINS * 2048, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(BINS, 2048)
 
 
@@ -225,25 +223,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = nodes.select("node", "first_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = rooted.join(smallest, "root").select("node", "component_id", "copies").checkpoint()
+    rows = sketched.select("doc_id", "node", "n_shingles")
+    linked = join_spread(rows.where("node is not null"), grouped, "node", "copies", rows.count()).select("doc_id", "n_shingles", "component_id")
+    alone = rows.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (
-        _with_groups(sketched.select("doc_id", "node", "n_shingles"), grouped)
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        linked.union(alone).withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
     )
 
 
-def _with_groups(rows: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Add to each row the component of its node, null where it has none.
-
-    Rows of very frequent sets, and those without a set, stay where they are, so that no task gets all copies of one text.
-    """
-    least = HOT_SHARE * rows.count()
-    hot = F.broadcast(grouped.where(F.col("copies") > least).select("node", "component_id", F.lit(True).alias("is_hot")))
-    marked = rows.join(hot, "node", "left").withColumn("stays", F.col("is_hot").isNotNull() | F.col("node").isNull())
-    others = marked.where("not stays").select(rows.columns).join(grouped.where(F.col("copies") <= least).select("node", "component_id"), "node")
-    return marked.where("stays").select(others.columns).union(others)
-
-
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id, with all its columns.
 
