@@ -24,6 +24,8 @@ LABELLED_PAGES = Path(__file__).with_name("labelled_pages.html")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is never text of the page.
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "title"}
+#: Start tags that can stand in a head; any other one begins the body, as does text.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "input",
@@ -49,7 +51,7 @@ TAGS = [
     {"article", "main"}, {"nav", "menu"}, {"footer"}, {"header"}, {"aside"}, {"form", "fieldset", "dialog"}, {"p", "blockquote", "pre"},
     {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl", "dt", "dd"}, {"div", "section"}, {"table", "tr", "td", "th", "tbody"}, {"body", "html"},
 ]
-FEATURES = len(NAMES) + len(TAGS) + 4
+FEATURES = len(NAMES) + len(TAGS) + 5
 
 
 @dataclass
@@ -70,12 +72,22 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.inline, self.silent, self.block = Page(), [0], [], [], 0
+        self.in_body = False
+
+    def _begin_body(self) -> None:
+        """A page may leave out the body's start tag."""
+        if not self.in_body:
+            self.handle_starttag("body", [])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
             self.silent.append(tag)
-        if self.silent or tag in ("html", "body") and len(self.open) > 1:
+        if self.silent or tag == "html" and len(self.open) > 1 or tag == "body" and self.in_body:
             return
+        if tag == "body":
+            self.in_body = True
+        elif tag not in IN_HEAD:
+            self._begin_body()
         if tag in INLINE:
             if tag not in VOID:
                 self.inline.append(tag)
@@ -112,6 +124,9 @@ class _Reader(HTMLParser):
             return
         self.block += 1
         self.inline = []
+        if tag in ("html", "body"):
+            # What follows these end tags still belongs to the body.
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.page.tags[self.open[depth]] == tag:
                 del self.open[depth:]
@@ -119,6 +134,8 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
+            if data.strip():
+                self._begin_body()
             self.page.texts.append((self.open[-1], self.block, data))
             if "a" in self.inline:
                 self.page.links[self.open[-1]] = self.page.links.get(self.open[-1], 0) + len(data.strip())
@@ -143,9 +160,14 @@ def features(page: Page) -> np.ndarray:
         chars[page.parents[node]] += chars[node]
         links[page.parents[node]] += links[node]
     table = np.zeros((count, FEATURES))
+    told = False
     for node in range(count):
         row = [bool(page.names[node] and re.search(name, page.names[node])) for name in NAMES]
-        table[node] = [*row, *(page.tags[node] in tags for tags in TAGS), np.log1p(chars[node]) / 8, links[node] / max(1, chars[node]), chars[node] == 0, 1]
+        told = told or page.tags[node] in TAGS[0] or row[0] and not any(row[1:]) and page.tags[node] not in TAGS[-1]
+        table[node] = [*row, *(page.tags[node] in tags for tags in TAGS), np.log1p(chars[node]) / 8, links[node] / max(1, chars[node]), chars[node] == 0, 0, 1]
+    if not told and "body" in page.tags:
+        # Where no element in it says that it holds the main text, the body may do so itself.
+        table[page.tags.index("body"), -2] = 1
     return table
 
 

@@ -10,6 +10,9 @@ PAGES = [
         "Fish & chips\nOne two three.\nFour five.",
     ),
     ('<body><div class="top-menu"><a href="/">A</a></div><div id="main-content"><p>Body text stands here.</p></div><div id="footer"><p>Terms</p></div></body>', "Body text stands here."),
+    ("<html><body><h1>Fog</h1><p>Fog is a cloud on the ground.</p><p>It lifts at noon.</p></body></html>", "Fog\nFog is a cloud on the ground.\nIt lifts at noon."),
+    ('<html><body class="post"><nav><a href="/">Home</a></nav>Only one line.<footer>Imprint</footer></body></html>', "Only one line."),
+    ("<p>No body tag.</p></body><p>Late words.</p>", "No body tag.\nLate words."),
     ("", ""), (None, ""), ("<<<>>> &&&", None), ("<div>" * 3000 + "deep", None),
 ]
 
