@@ -24,7 +24,7 @@ LABELLED_PAGES = Path(__file__).with_name("labelled_pages.html")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is never text of the page.
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "title"}
-#: Start tags that can stand in a head; any other one begins the body, as does text.
+#: Start tags that can stand in a head; any other one ends it, as does text.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
@@ -80,7 +80,9 @@ class _Reader(HTMLParser):
             self.handle_starttag("body", [])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in SILENT:
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []
+        if tag in SILENT and not (tag == "head" and self.silent):
             self.silent.append(tag)
         if self.silent or tag == "html" and len(self.open) > 1 or tag == "body" and self.in_body:
             return
@@ -133,6 +135,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             if data.strip():
                 self._begin_body()

@@ -13,6 +13,8 @@ PAGES = [
     ("<html><body><h1>Fog</h1><p>Fog is a cloud on the ground.</p><p>It lifts at noon.</p></body></html>", "Fog\nFog is a cloud on the ground.\nIt lifts at noon."),
     ('<html><body class="post"><nav><a href="/">Home</a></nav>Only one line.<footer>Imprint</footer></body></html>', "Only one line."),
     ("<p>No body tag.</p></body><p>Late words.</p>", "No body tag.\nLate words."),
+    ("<html><head><title>T</title><meta charset=utf-8><body><article><p>An open head.</p></article></body></html>", "An open head."),
+    ("<html><head><title>T</title><p>Neither head nor body end.</p>", "Neither head nor body end."), ("<head><title>T</title>Bare words.", "Bare words."),
     ("", ""), (None, ""), ("<<<>>> &&&", None), ("<div>" * 3000 + "deep", None),
 ]
 
