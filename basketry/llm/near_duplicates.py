@@ -27,6 +27,8 @@ BAND_BINS = 5
 BANDS = BINS // BAND_BINS
 #: Sketches differ from the true similarity by 0.027 (one standard deviation) at 256 bins.
 SKETCH_SLACK = 0.13
+#: Two shingles in one bin shift the sketch of a smaller set too far to judge it by.
+SKETCHED_SHINGLES = 64
 BUCKET_CELL_ROWS = 2000
 CLUSTER_CELL_ROWS = 1000
 _BORROW = (mix(np.arange(BINS * 2048, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(BINS, 2048)
@@ -92,7 +94,7 @@ def _sketched(words: int):
 
 
 def _bucket_stars(least: float, ratio: float):
-    """Edges between the rows of each bucket cell whose sketches agree in `least` of the bins."""
+    """Edges between the rows of each bucket cell whose sketches agree in `least` of the bins, or whose sets are small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["bucket", "cell"]):
@@ -101,7 +103,8 @@ def _bucket_stars(least: float, ratio: float):
 
             def near(row: int, others: np.ndarray, bins=bins, size=size) -> np.ndarray:
                 fits = np.minimum(size[others], size[row]) >= ratio * np.maximum(size[others], size[row])
-                return fits & ((bins[others] == bins[row]).mean(1) >= least)
+                small = np.minimum(size[others], size[row]) < SKETCHED_SHINGLES
+                return fits & (small | ((bins[others] == bins[row]).mean(1) >= least))
 
             counts = np.diff(np.r_[starts, len(node)])
             hub = np.repeat(starts, counts)
@@ -109,7 +112,7 @@ def _bucket_stars(least: float, ratio: float):
             for low in range(0, len(node), 4096):
                 rows = slice(low, low + 4096)
                 small, large = np.minimum(size[rows], size[hub[rows]]), np.maximum(size[rows], size[hub[rows]])
-                close[rows] = (small >= ratio * large) & ((bins[rows] == bins[hub[rows]]).mean(1) >= least)
+                close[rows] = (small >= ratio * large) & ((small < SKETCHED_SHINGLES) | ((bins[rows] == bins[hub[rows]]).mean(1) >= least))
             hubs, reached = [], []
             for start, count, linked in zip(starts, counts, np.add.reduceat(close, starts)):
                 if linked == count:

@@ -75,6 +75,12 @@ def test_near_duplicates_match_comparing_all_sets(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_short_texts_are_linked_when_two_of_their_shingles_share_a_bin(spark):
+    rows = [(i + part, " ".join(f"{letter}{i}" for letter in "abcdefgh"[: 8 - part])) for i in (1581, 1657, 1995) for part in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i + part: i for i in (1581, 1657, 1995) for part in (0, 1)}
+
+
 def test_one_of_each_group_stays_with_all_columns(docs):
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns
