@@ -20,7 +20,6 @@ _SPACE_CHARS = " \t\n\x0b\x0c\r"
 #: What the rules may look at.
 FEATURES = ["n_words", "mean_word", "symbol_share", "capital_share", "mark_share", "repeat_share", "dup_line_share", "words_per_line"]
 TRAINING_ROWS = 20_000
-_PLACE_BITS = 28
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -46,15 +45,12 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     window = lambda i: F.xxhash64(F.get("__hashes", i), F.get("__hashes", i + 1), F.get("__hashes", i + 2))
     places = F.when(F.size("__hashes") >= 3, F.sequence(F.lit(0), F.size("__hashes") - 3)).otherwise(F.array().cast("array<int>"))
-    windows = counted.withColumn("__windows", F.transform(places, window)).drop("__hashes")
-    # One number holds the leading bits of a window's hash and its place, so a plain sort brings equal windows together.
-    packed = F.sort_array(F.transform("__windows", lambda h, i: F.shiftleft(F.shiftright(h, _PLACE_BITS), _PLACE_BITS).bitwiseOR(i.cast("long"))))
-    place = lambda i: F.get("__sorted", i).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-    same = lambda i, j: F.coalesce(F.get("__windows", place(i)) == F.get("__windows", place(j)), F.lit(False))
-    ordered = windows.withColumn("__sorted", packed)
+    # Sorted by the whole hash, equal windows always stand together.
+    ordered = counted.withColumn("__sorted", F.sort_array(F.transform(places, lambda i: F.struct(window(i).alias("hash"), i.alias("place"))))).drop("__hashes")
+    same = lambda i, j: F.coalesce(F.get("__sorted", i)["hash"] == F.get("__sorted", j)["hash"], F.lit(False))
     repeated = ordered.withColumn("__repeated", F.filter("__sorted", lambda _, i: same(i, i + 1) | ((i > 0) & same(i, F.greatest(i - 1, F.lit(0))))))
-    covered = F.flatten(F.transform("__repeated", lambda p: F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda k: p.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + k)))
-    done = repeated.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("__windows", "__sorted", "__repeated")
+    covered = F.flatten(F.transform("__repeated", lambda p: F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda k: p["place"] + k)))
+    done = repeated.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("__sorted", "__repeated")
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     chars = F.greatest("word_chars", F.lit(1))
     features = {

@@ -189,6 +189,12 @@ def test_repeated_words_and_lines_are_counted(spark):
     assert (row.n_words, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (11, 1, 6, True)
 
 
+def test_repeated_words_count_when_another_window_has_a_similar_hash(spark):
+    # The hashes of "w2258 x y" and "w209173 x y" begin with the same 36 bits.
+    docs = spark.createDataFrame([(1, "w2258 x y w209173 x y w2258 x y")], "doc_id long, text string")
+    assert judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).first().n_repeat_words == 6
+
+
 def test_patterns_match_plain_regular_expressions():
     def plain(text):
         found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
