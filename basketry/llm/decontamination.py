@@ -32,12 +32,12 @@ class TestSuffixes:
     length: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    names: list[str]
+    names: list[str | None]
     #: For each lead length, which hash ends begin some window.
     leads: dict[int, np.ndarray]
 
 
-def test_suffixes(items: list[tuple[str, str | None]], window: int) -> TestSuffixes:
+def test_suffixes(items: list[tuple[str | None, str | None]], window: int) -> TestSuffixes:
     """Each run of `window` words of an item; a shorter item that has words is one run."""
     column = pa.array([text for _, text in items], pa.string())
     words, lengths, owners, places, at, row = [np.zeros((0, window), np.uint64)], [], [], [], 0, 0
@@ -117,7 +117,7 @@ def _longest(position: np.ndarray, which: np.ndarray, test: TestSuffixes) -> int
 
 
 def matches(column: pa.Array, test: TestSuffixes) -> Iterator[tuple[int, list[int], list[str], int]]:
-    """For each text: its words, the places of hit words, the items found, and the longest match."""
+    """For each text: its words, the places of hit words, the ids of the items found, and the longest match."""
     for text in text_slices(column):
         found = words_of(text, ALPHANUMERIC)
         position, which = occurrences(found.hashes, found.rows, test)
@@ -132,16 +132,16 @@ def matches(column: pa.Array, test: TestSuffixes) -> Iterator[tuple[int, list[in
             part = order[low:high]
             length = test.length[which[part]]
             words = np.unique(np.repeat(position[part] - found.rows[row] - np.cumsum(length) + length, length) + np.arange(length.sum()))
-            yield size, words.tolist(), [test.names[i] for i in np.unique(test.item[which[part]])], _longest(position[part], which[part], test)
+            yield size, words.tolist(), [test.names[i] for i in np.unique(test.item[which[part]]) if test.names[i] is not None], _longest(position[part], which[part], test)
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list:
     """The test items as broadcast blocks of bounded size."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("item is not null and text is not null")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-chars // BLOCK_CHARS) or 1
     context = benchmark.sparkSession.sparkContext
-    parts = (items.where(F.pmod(F.xxhash64("item"), F.lit(count)) == block) for block in range(count))
+    parts = (items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block) for block in range(count))
     return [context.broadcast(test_suffixes([tuple(row) for row in part.collect()], window)) for part in parts]
 
 
@@ -173,8 +173,9 @@ def find_contamination(
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII, A-Z
     lower-cased. A passage is `window` consecutive words of an item, or a whole item
-    that has fewer words. A null or empty text has no words; an item without an id or
-    without words can't be found. Repeated rows are judged one by one.
+    that has fewer words. A null or empty text has no words; an item without
+    words can't be found, and one without an id counts in all but n_items and
+    items_sha256. Repeated rows are judged one by one.
 
     Returns one row per input row: doc_id, n_words, n_hit (words inside a passage),
     n_items, items_sha256 (of the found ids, sorted as text and comma-joined),

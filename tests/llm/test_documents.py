@@ -135,6 +135,14 @@ def test_contamination_matches_a_plain_search(spark):
     assert [r.doc_id for r in remove_contaminated(docs, benchmark).collect()] == [1, 4]
 
 
+def test_passages_of_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "some words and a secret answer"), (2, "other words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "secret answer"), (3, "not there")], "item_id int, text string")
+    found = {r.doc_id: (r.n_hit, r.n_items, r.contaminated, r.longest_match) for r in find_contamination(docs, benchmark).collect()}
+    assert found == {1: (2, 0, True, 2), 2: (0, 0, False, 0)}
+    assert [r.doc_id for r in remove_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_mix_meets_capped_targets(spark):
     rows = [(i, prose(10 + i % 7, i), "a" if i < 2 else "b" if i < 1500 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
