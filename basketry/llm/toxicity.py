@@ -84,22 +84,21 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     and its sum falls below it at neither end.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    # The last number of a segment is the nearest earlier one with a lower left sum.
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, low, high = at, float(totals[at]), float(totals[at + 1])
-        end = at + 1
+        end, back = at + 1, len(found) - 1
         while True:
-            back = len(found) - 1
-            skipped = []
             while back >= 0 and found[back][2] >= low:
-                skipped.append(back)
-                back -= 1
+                back = found[back][4]
             if back < 0 or found[back][3] >= high:
                 break
-            start, low = found[back][0], found[back][2]
+            start, _, low, _, before = found[back]
             del found[back:]
-        found.append((start, end, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+            back = before
+        found.append((start, end, low, high, back))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def _documents(column: pa.Array, levels: list[HashTable]) -> Iterator[tuple[int, np.ndarray]]:

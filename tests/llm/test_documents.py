@@ -4,7 +4,9 @@ import collections
 import hashlib
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,11 +233,15 @@ def test_segments_match_their_definition():
             best, _, a, b = min(options)
             return split(low, a) + [-best] + split(b, high)
 
-        import numpy as np
-
         assert sum(s for _, _, s in maximal_segments(np.array(scores, float))) == pytest.approx(sum(split(0, len(scores))))
 
 
+def test_segments_of_a_very_long_text_take_linear_time():
+    start = time.perf_counter()
+    assert len(maximal_segments(np.tile([1.0, -2.0], 100_000))) == 100_000
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.parametrize("operator, label", [(score_toxicity, "toxic"), (score_quality, "quality")])
 def test_scores_hold_on_unseen_documents(spark, data_root, operator, label):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
