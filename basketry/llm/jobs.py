@@ -6,10 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import find_contamination
 from basketry.llm.languages import predict_languages
 from basketry.llm.line_quality import score_quality
+from basketry.llm.manifest import fold, proof_digest, prove_rows, row_digest
 from basketry.llm.mixing import mix_sources
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.page_text import extract_text
@@ -77,3 +79,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail addresses, IP addresses, card and phone numbers in each document."""
     return find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest per language, tried out on a copy of the documents in which some lengths were changed.
+
+    Every seventh document or so, by the checksum of its id, has one more character in the copy,
+    and its proof must fail; all others must lead to the root.
+    """
+    docs = _table(spark, data_dir, "documents")
+    values = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    copied = F.when(changed, row_digest(*(values | {"n_chars": F.col("n_chars") + 1}).values()))
+    proven = prove_rows(docs, list(values.values()), kept=copied)
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"), fold(F.coalesce("kept", "leaf"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
