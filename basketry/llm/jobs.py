@@ -16,6 +16,7 @@ from basketry.llm.mixing import mix_sources
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.page_text import extract_text
 from basketry.llm.personal_data import find_personal_data
+from basketry.llm.phrases import mine_phrases
 from basketry.llm.quality_rules import judge_quality
 from basketry.llm.samples import outside_fold
 from basketry.llm.sharding import assign_shards
@@ -95,3 +96,8 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"), fold(F.coalesce("kept", "leaf"), F.col("steps")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def bound_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that hold together best, for each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
