@@ -17,11 +17,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.joins import join_counted
-from basketry.llm.tokens import alphabet, mix, runs_of, text_slices, words_of
+from basketry.llm.tokens import TextSlice, alphabet, mix, runs_of, text_slices, words_of
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PHRASE_WORDS = alphabet(b" \t" + BREAKS)
@@ -33,7 +34,7 @@ BURST, HELD = 50_000, 1_000_000
 BRANCH_BITS = 4
 #: Cells of the bitmap of frequent phrases: 8 MB, however many there are. Phrases that share a cell are counted in vain, never lost.
 CELL_BITS = 26
-COUNTED = "lang string, words binary, text string, f long"
+COUNTED = "lang string, head binary, branch byte, rest binary, text string, f long"
 
 
 @dataclass
@@ -100,11 +101,23 @@ class Node:
                 yield from child.run()
 
 
+def _binary(words: np.ndarray) -> pa.Array:
+    """The word ids of each row as one binary value."""
+    n, width = words.shape
+    ends = np.arange(n + 1, dtype=np.int32) * (8 * width)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(words).tobytes())])
+
+
 def _rows(lang: str, counts: Counts) -> pa.RecordBatch:
-    n, width = counts.words.shape
-    keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * width), n, [None, pa.py_buffer(np.ascontiguousarray(counts.words).tobytes())])
+    """A sorted run. Its prefix is the first word and three bits of the whole, which split what follows a very frequent word."""
+    branch = (counts.codes >> np.uint64(61)).astype(np.int8)
+    counts, branch = counts.take(order := np.lexsort((branch, counts.words[:, :1].sum(1)))), branch[order]
     return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang, pa.string()), n), keys.cast(pa.binary()), pa.array(counts.texts, pa.string()), pa.array(counts.f, pa.int64())], ["lang", "words", "text", "f"]
+        [
+            pa.repeat(pa.scalar(lang, pa.string()), len(branch)), _binary(counts.words[:, :1]), pa.array(branch), _binary(counts.words[:, 1:]),
+            pa.array(counts.texts, pa.string()), pa.array(counts.f, pa.int64()),
+        ],
+        ["lang", "head", "branch", "rest", "text", "f"],
     )
 
 
@@ -117,47 +130,40 @@ def _cells(hashes: np.ndarray, lang: str) -> np.ndarray:
     return (mix(hashes ^ _seed(lang)) & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
 
-def slice_counts(text, lang: str, lengths: list[int], frequent: np.ndarray | None) -> Iterator[Counts]:
-    """Count the phrases of each length in a slice of texts whose parts of the last counted length are frequent."""
+def slice_counts(text: TextSlice, lang: str, length: int, frequent: np.ndarray | None) -> Counts:
+    """Count the phrases of a slice of texts, leaving out those with a part of `length` - 1 words that isn't frequent."""
     found = words_of(text, PHRASE_WORDS)
-    total = len(found.hashes)
+    n = max(len(found.hashes) - length + 1, 0)
     breaks = np.r_[0, np.cumsum(_IS_BREAK[text.data])]
     # Grows at each break and each new text, so a phrase lies within one piece if both its ends agree.
     piece = breaks[found.starts] + np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
-    part = max(lengths[0] - 1, 1)
-    known = None if frequent is None else frequent[_cells(runs_of(found.hashes, part), lang)]
-    for length in lengths:
-        n = total - length + 1
-        if n <= 0:
-            continue
-        fits = piece[:n] == piece[length - 1 :]
-        for k in range(length - part + 1 if known is not None else 0):
-            fits &= known[k : k + n]
-        at = np.flatnonzero(fits)
-        if not len(at):
-            continue
-        codes, first, f = np.unique(runs_of(found.hashes, length)[at], return_index=True, return_counts=True)
-        at = at[first]
-        texts = np.full(len(at), None, object)
-        if length == 1:
-            data = text.data.tobytes()
-            texts[:] = [data[a:b].lower().decode() for a, b in zip(found.starts[at], found.ends[at])]
-        yield Counts(codes, found.hashes[at[:, None] + np.arange(length)], f, texts)
-
-
-def _counting(lengths: list[int], frequent):
+    fits = piece[:n] == piece[length - 1 :][:n]
+    if frequent is not None:
+        known = frequent[_cells(runs_of(found.hashes, length - 1), lang)]
+        fits &= known[:n] & known[1 : n + 1]
+    at = np.flatnonzero(fits)
+    codes, first, f = np.unique(runs_of(found.hashes, length)[at], return_index=True, return_counts=True)
+    at = at[first]
+    texts = np.full(len(at), None, object)
+    if length == 1:
+        data = text.data.tobytes()
+        texts[:] = [data[a:b].lower().decode() for a, b in zip(found.starts[at], found.ends[at])]
+    return Counts(codes, found.hashes[at[:, None] + np.arange(length)], f, texts)
+
+
+def _counting(length: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[tuple[str, int], Node] = {}
+        tries: dict[str, Node] = {}
         words: dict[str, int] = {}
         bits = None if frequent is None else np.unpackbits(frequent.value, bitorder="little").astype(bool)
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
-                for text in text_slices(batch.column(1).filter(pa.compute.equal(batch.column(0), lang))):
-                    for counts in slice_counts(text, lang, lengths, bits):
-                        length = counts.words.shape[1]
-                        if length == 1:
-                            words[lang] = words.get(lang, 0) + int(counts.f.sum())
-                        tries.setdefault((lang, length), Node()).add(counts)
+                for text in text_slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
+                    counts = slice_counts(text, lang, length, bits)
+                    if not len(counts.codes):
+                        continue
+                    words[lang] = words.get(lang, 0) + int(counts.f.sum())
+                    tries.setdefault(lang, Node()).add(counts)
                     while sum(t.size for t in tries.values()) > HELD:
                         full = max(tries, key=lambda k: tries[k].size)
                         trie = tries[full]
@@ -167,12 +173,13 @@ def _counting(lengths: list[int], frequent):
                             trie.size -= spilled.size
                         else:
                             spilled = tries.pop(full)
-                        yield from (_rows(full[0], part) for part in spilled.run())
-        for (lang, _), trie in tries.items():
+                        yield from (_rows(full, part) for part in spilled.run())
+        for lang, trie in tries.items():
             yield from (_rows(lang, part) for part in trie.run())
-        # The root of a language's trie, a phrase without words, counts all its words.
-        for lang, count in words.items():
-            yield _rows(lang, Counts(np.zeros(1, np.uint64), np.zeros((1, 0), np.uint64), np.array([count]), np.full(1, None, object)))
+        if length == 1:
+            # The root of a language's trie, a phrase without words, counts all its words.
+            for lang, count in words.items():
+                yield _rows(lang, Counts(np.zeros(1, np.uint64), np.zeros((1, 0), np.uint64), np.array([count]), np.full(1, None, object)))
 
     return run
 
@@ -203,22 +210,17 @@ def count_phrases(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     `words` are the ids of the words, 8 bytes each. Single words come with their text, and
     a phrase without words has the number of all words of the language.
     """
-    context = docs.sparkSession.sparkContext
-    counted, frequent = [], None
-    for lengths in [[1], [2], list(range(3, most_words + 1))][:most_words]:
-        runs = docs.mapInArrow(_counting(lengths, frequent), COUNTED)
-        prefix = F.substring("words", 1, 16).alias("prefix")
-        found = (
-            runs.select("*", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "words")
-            .agg(F.min("text").alias("text"), F.sum("f").alias("f"))
-            .where((F.col("f") >= least) | (F.length("words") == 0)).drop("prefix").checkpoint()
-        )
-        counted.append(found)
-        if lengths[-1] < most_words:
-            frequent = context.broadcast(_bitmap(found))
-    phrases = counted[0]
-    for more in counted[1:]:
-        phrases = phrases.union(more)
+    phrases = frequent = None
+    prefix = ["lang", "head", "branch"]
+    for length in range(1, most_words + 1):
+        runs = docs.mapInArrow(_counting(length, frequent), COUNTED).repartition(*prefix).groupBy(*prefix, "rest")
+        # Only single words have a text, and without texts Spark can add up in a hash table.
+        summed = runs.agg(F.sum("f").alias("f"), F.min("text").alias("text")) if length == 1 else runs.agg(F.sum("f").alias("f")).withColumn("text", F.lit(None).cast("string"))
+        words = F.concat("head", "rest").alias("words")
+        found = summed.where((F.col("f") >= least) | (F.length("head") == 0)).select("lang", words, "text", "f").checkpoint()
+        phrases = found if phrases is None else phrases.union(found)
+        if length < most_words:
+            frequent = docs.sparkSession.sparkContext.broadcast(_bitmap(found))
     return phrases
 
 

@@ -60,8 +60,8 @@ def test_phrases_equal_a_plain_count(spark, rows, monkeypatch, held):
     if held < 1000:
         counting = phrases._counting
 
-        def small(lengths, frequent):
-            run = counting(lengths, frequent)
+        def small(length, frequent):
+            run = counting(length, frequent)
 
             def limited(batches):
                 phrases.HELD, phrases.BURST = held, 8
