@@ -18,6 +18,7 @@ from basketry.llm.page_text import extract_text
 from basketry.llm.personal_data import find_personal_data
 from basketry.llm.phrases import mine_phrases
 from basketry.llm.quality_rules import judge_quality
+from basketry.llm.repeats import remove_repeats
 from basketry.llm.samples import outside_fold
 from basketry.llm.sharding import assign_shards
 from basketry.llm.toxicity import score_toxicity
@@ -101,3 +102,10 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
 def bound_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of two to four words that hold together best, for each language."""
     return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of what remains."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

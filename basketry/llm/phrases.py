@@ -30,7 +30,7 @@ _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[list(BREAKS)] = True
 
 #: Distinct phrases in one container, and in all of a task's containers.
-BURST, HELD = 50_000, 1_000_000
+BURST, HELD = 50_000, 2_500_000
 BRANCH_BITS = 4
 #: Cells of the bitmap of frequent phrases: 8 MB, however many there are. Phrases that share a cell are counted in vain, never lost.
 CELL_BITS = 26
