@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.joins import join_counted
 from basketry.llm.tokens import mix
 from basketry.session import shared_dir
 
@@ -89,7 +90,9 @@ class Suffixes:
         self.ids = np.array([LAST if i is None else i for i in ids], np.int64)
         power, self.inverse = _powers((len(data) >> 20) + 1 << 20)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[self.bytes] * power[: len(data)], out=self.sums[1:])
+        self.sums[1:] = _VALUES[self.bytes]
+        self.sums[1:] *= power[: len(data)]
+        np.cumsum(self.sums, out=self.sums)
 
     def owner(self, at: np.ndarray) -> np.ndarray:
         """The row of the document that holds each place."""
@@ -105,10 +108,10 @@ class Suffixes:
 
     def samples(self, length: int) -> np.ndarray:
         """The places of the difference cover, counted from the start of each text."""
-        inside = np.arange(len(self.bytes)) - np.repeat(np.r_[0, self.ends[:-1]], np.diff(self.ends, prepend=0))
-        chosen = np.zeros(PERIOD, bool)
-        chosen[list(COVER)] = True
-        return self.whole(np.flatnonzero(chosen[inside % PERIOD]), length)
+        starts, sizes = np.r_[0, self.ends[:-1]], np.diff(self.ends, prepend=0)
+        cover = (np.arange(sizes.max(initial=0) // PERIOD + 1)[:, None] * PERIOD + np.array(COVER)).ravel()
+        counts = np.searchsorted(cover, sizes - length, "right")
+        return np.concatenate([start + cover[:count] for start, count in zip(starts, counts)])
 
 
 @dataclass
@@ -163,7 +166,7 @@ def _suffix_keys(texts: Suffixes, length: int, bucket_bits: int, tied: list[dict
     change = np.zeros(len(texts.bytes) + 1, np.int32)
     np.add.at(change, np.maximum(near - PERIOD + 1, 0), 1)
     np.add.at(change, near + 1, -1)
-    places = texts.whole(np.flatnonzero(np.cumsum(change[:-1]) > 0), length)
+    places = texts.whole(np.flatnonzero(np.cumsum(change[:-1], dtype=np.int32) > 0), length)
     return places, Keys.of(texts.prints(places, length), texts.owner(places), bucket_bits, 64 - bucket_bits)
 
 
@@ -225,7 +228,7 @@ def _removing(length: int, bucket_bits: int):
             change = np.zeros(len(texts.bytes) + 1, np.int32)
             change[gone] += 1
             change[gone + length] -= 1
-            covered = np.cumsum(change[:-1]) > 0
+            covered = np.cumsum(change[:-1], dtype=np.int32) > 0
             spans, kept = [], []
             for start, end in zip(np.r_[0, texts.ends[:-1]], texts.ends):
                 edges = np.flatnonzero(np.diff(covered[start:end].astype(np.int8), prepend=0, append=0))
@@ -256,9 +259,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"length must be more than {PERIOD}")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    # A copy of a whole text is covered by the first one, and adds nothing to what others are compared with.
+    same = ["size", "hash", "check"]
+    keyed = texts.withColumns({"size": F.octet_length("text").cast("long"), "hash": F.xxhash64("text"), "check": F.hash("text")})
+    order = F.coalesce("id", F.lit(int(LAST)))
+    several = keyed.where(F.col("size") >= length).groupBy(*same).agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    known = join_counted(keyed, several, same, "left")
+    later = F.coalesce(order > F.col("first"), F.lit(False))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+    copies = known.where(later).select(F.col("id").alias("doc_id"), F.col("size").alias("n_bytes"), whole.alias("spans"), F.lit(b"").alias("kept"))
     # Stored, so that a slice is the same whenever it is read again.
     folder = f"{shared_dir(spark)}/slices-{uuid.uuid4().hex}"
-    texts.mapInArrow(_packed, SLICE).write.parquet(folder)
+    known.where(~later).select("id", "text").mapInArrow(_packed, SLICE).write.option("compression", "zstd").parquet(folder)
     slices = spark.read.schema(SLICE).parquet(folder)
     total = slices.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     bucket_bits = (total // BUCKET_BYTES).bit_length()
@@ -266,4 +278,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sorted_once = _with_answers(sampled, sampled.mapInArrow(_asking(length, bucket_bits, True), ASKED), "earlier")
     return sorted_once.select("slice", "ids", "ends", "data", "tied", "earlier").mapInArrow(
         _removing(length, bucket_bits), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    )
+    ).union(copies)
