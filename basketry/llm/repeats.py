@@ -14,6 +14,7 @@ are sorted fingerprints of a slice's suffixes, and one bit for each in return.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -143,12 +144,12 @@ class Keys:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, so that the empty upper planes of small numbers compress away."""
-    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers byte plane by byte plane, so that the half-empty upper planes of small numbers compress away."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T), 1)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _sample_keys(texts: Suffixes, length: int, bucket_bits: int) -> tuple[np.ndarray, Keys]:
