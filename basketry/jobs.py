@@ -12,31 +12,27 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS
 from basketry.operators import nested
-from basketry.plans import build, buying, history, metrics, quarantine, reports, rollup
+from basketry.plans import build, buying, history, metrics, quarantine, raw_history, releases, reports, rollup
 from basketry.plans import models as m
 from basketry.plans import quality as q
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT, STORED_MODELS, OrderModels
 from basketry.sources import feed, load_log, snapshot
-from basketry.sources.extract import ExtractError, read_table
+from basketry.sources.extract import read_table
 from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
 from basketry.session import shared_dir
 from basketry.streaming import feed_stream
 
-log = logging.getLogger(__name__)
-
 
 def source_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table of the folder. Jobs define dates and load stamps in UTC,
@@ -67,8 +63,8 @@ def snapshot_rows(spark: SparkSession, data_dir: str, table: str = "order_extrac
 
 
 def snapshot_models(spark: SparkSession, data_dir: str, store: tuple[str, ...] = ()) -> OrderModels:
-    warehouse = warehouse_for(spark, data_dir) if store else None
-    return OrderModels(snapshot_rows(spark, data_dir), warehouse, store=store)
+    keep = warehouse_for(spark, data_dir).keep if store else None
+    return OrderModels(snapshot_rows(spark, data_dir), keep, store=store)
 
 
 # --- models -----------------------------------------------------------------
@@ -217,25 +213,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The models are published only if no error check fails.
     """
-    return gated_release(spark, warehouse_for(spark, data_dir), snapshot_rows(spark, data_dir))
-
-
-def gated_release(spark: SparkSession, warehouse: Warehouse, raw: DataFrame, accepted_products=q.DEFAULT_ACCEPTED_PRODUCTS) -> DataFrame:
-    """Build the models out of readers' sight, check them all, then publish them together or not at all.
-
-    Warnings don't stop publication. Returns the report, stored, one row per check.
-    """
-    checked_once = ("stg_order_items", "stg_customers", "agg_weekly_product_sales")
-    built = OrderModels(raw, warehouse, store=STORED_MODELS + checked_once, publish=False)
-    report = q.quality_report(spark, q.RelationSet.from_models(raw, built).relations, q.declared_checks(accepted_products))
-    stored = warehouse.table(warehouse.store(report, "quality_report"))
-    try:
-        q.raise_on_failures(stored)
-    except q.QualityGateFailed as failed:
-        log.warning("nothing published: %s", failed)
-    else:
-        built.release()
-    return stored
+    return releases.gated_release(store_for(spark, data_dir, "releases"), snapshot_rows(spark, data_dir))
 
 
 def quarantine_failing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,32 +227,38 @@ def quarantine_failing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 RELEASE_SCHEMA = "release string, failed_checks long, warned_checks long, published boolean, live_orders long, live_lines long"
 
 
-def try_release(warehouse: Warehouse, extract: DataFrame, loaded_at: dt.datetime, accepted_products=q.DEFAULT_ACCEPTED_PRODUCTS) -> tuple:
-    """Load, build, check and publish an extract if it passes.
-
-    Returns the numbers of failed and warned checks (None if it couldn't be loaded or
-    built), whether it was published, and the orders and lines that readers now see.
-    """
-    failed = warned = None
-    try:
-        raw = snapshot.load_snapshot(warehouse, extract, loaded_at, table="orders_candidate")
-        report = gated_release(warehouse.spark, warehouse, raw, accepted_products)
-        failed, warned = report.agg(F.count_if(F.col("status") == "fail"), F.count_if(F.col("status") == "warn")).first()
-    except (ExtractError, PySparkException) as stopped:
-        log.warning("nothing published: %s", stopped)
-    live = [warehouse.table(name).count() if warehouse.exists(name) else None for name in ("fct_order", "fct_order_item")]
-    return failed, warned, failed == 0, *live
-
-
 def gated_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to publish the extract as received, then without the orders that fail checks; one row per release."""
-    warehouse, extract = warehouse_for(spark, data_dir, f"releases_{uuid.uuid4().hex[:8]}"), source_table(spark, data_dir, "order_extract")
-    failing = warehouse.table(warehouse.store(quarantine.failing_orders(extract), "failing_orders"))
-    releases = {"as_received": extract, "held_back": quarantine.rows_of_orders(extract, failing, keep=False)}
-    outcomes = [(name, *try_release(warehouse, rows, DEFAULT_LOAD_INSTANT)) for name, rows in releases.items()]
+    run = f"releases_{uuid.uuid4().hex[:8]}"
+    warehouse, store, extract = warehouse_for(spark, data_dir, run), store_for(spark, data_dir, run), source_table(spark, data_dir, "order_extract")
+    failing = warehouse.keep(quarantine.failing_orders(extract), "failing_orders")
+    tries = {"as_received": extract, "held_back": quarantine.rows_of_orders(extract, failing, keep=False)}
+    outcomes = [(name, *releases.try_release(warehouse, store, rows, DEFAULT_LOAD_INSTANT)) for name, rows in tries.items()]
     return spark.createDataFrame(outcomes, RELEASE_SCHEMA)
 
 
+def published_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the weekly report see after a good release, one that may fail, and other jobs.
+
+    The first release is the previous extract without its failing orders, the second the
+    whole current extract. Jobs that build the same models for themselves run after both.
+    """
+    run = f"releases_{uuid.uuid4().hex[:8]}"
+    warehouse, store = warehouse_for(spark, data_dir, run), store_for(spark, data_dir, run)
+    (first, first_at), (second, second_at) = NIGHTLY_RUNS[:2]
+    before = source_table(spark, data_dir, first)
+    failing = warehouse.keep(quarantine.failing_orders(before), "failing_orders")
+    releases.try_release(warehouse, store, quarantine.rows_of_orders(before, failing, keep=False), first_at)
+    releases.try_release(warehouse, store, source_table(spark, data_dir, second), second_at)
+    for job in (fct_order, sales_star, metric_totals):
+        job(spark, data_dir).write.format("noop").mode("overwrite").save()
+    report = releases.published_weekly_report(store)
+    if report is None:
+        unseen = OrderModels(raw_rows(before, first_at)).agg_weekly_product_sales.where(F.lit(False))
+        return unseen.withColumn("release_loaded_at", F.lit(first_at).cast("timestamp"))
+    return report
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot, then build the models behind the error checks."""
     warehouse = warehouse_for(spark, data_dir)
@@ -365,7 +349,7 @@ def revenue_vs_quantity_leaders(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cross_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = snapshot_rows(spark, data_dir)
-    mm = OrderModels(raw, warehouse_for(spark, data_dir), store=("fct_order_item",))
+    mm = OrderModels(raw, warehouse_for(spark, data_dir).keep, store=("fct_order_item",))
     return reports.cross_layer_audit(raw, mm.fct_order, mm.fct_order_item, mm.agg_weekly_product_sales)
 
 
@@ -409,9 +393,9 @@ def feed_load(spark: SparkSession, data_dir: str) -> FeedLoad:
     return FeedLoad(deliveries, stored)
 
 
-def snapshot_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_text_rows(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_INSTANT) -> DataFrame:
     """Snapshot rows as loaded, items kept as text: the start of the raw history."""
-    return snapshot.with_audit_columns(source_table(spark, data_dir, "order_extract"), DEFAULT_LOAD_INSTANT)
+    return snapshot.with_audit_columns(source_table(spark, data_dir, "order_extract"), loaded_at)
 
 
 def feed_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,33 +407,36 @@ def feed_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.rejected_records(feed_load(spark, data_dir).records)
 
 
-def append_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw history after the snapshot and the feed were added; running it again adds nothing."""
+def append_changed_rows(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_INSTANT) -> DataFrame:
+    """The stored raw history after the present snapshot and the feed added what it lacked.
+
+    Running it again adds nothing, unless the extract or the feed changed. Give a changed
+    extract its own `loaded_at`, so that its versions count as newer.
+    """
     store = store_for(spark, data_dir, "history")
-    if store.table(feed_stream.HISTORY) is None:
-        load = store.begin()
-        load.write(feed_stream.HISTORY, snapshot_text_rows(spark, data_dir))
-        load.commit()
-    loaded = feed.loaded_records(feed_load(spark, data_dir).records)
-    load = store.begin()
-    load.write(feed_stream.HISTORY, history.unseen_versions(loaded, store.table(feed_stream.HISTORY)))
-    load.commit()
-    return store.table(feed_stream.HISTORY).select(*history.HISTORY_COLUMNS)
+    raw_history.add_snapshot(store, snapshot_text_rows(spark, data_dir, loaded_at))
+    raw_history.add_deliveries(store, feed.loaded_records(feed_load(spark, data_dir).records))
+    return store.table(raw_history.HISTORY).select(*history.HISTORY_COLUMNS)
 
 
 def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of each order changed from load to load: both snapshots, then the feed."""
     store = store_for(spark, data_dir, "changes")
     for name, loaded_at in NIGHTLY_RUNS[:2]:
-        rows, held = snapshot.with_audit_columns(source_table(spark, data_dir, name), loaded_at), store.table(feed_stream.HISTORY)
-        load = store.begin()
-        load.write(feed_stream.HISTORY, rows if held is None else history.unseen_rows(rows, held))
-        load.commit()
-    loaded = feed.loaded_records(feed_load(spark, data_dir).records)
-    load = store.begin()
-    load.write(feed_stream.HISTORY, history.unseen_versions(loaded, store.table(feed_stream.HISTORY)))
-    load.commit()
-    return history.change_log(store.table(feed_stream.HISTORY))
+        raw_history.add_snapshot(store, snapshot.with_audit_columns(source_table(spark, data_dir, name), loaded_at))
+    raw_history.add_deliveries(store, feed.loaded_records(feed_load(spark, data_dir).records))
+    return history.change_log(store.table(raw_history.HISTORY))
+
+
+def compact_loads(spark: SparkSession, data_dir: str, merge_at: dt.datetime = dt.datetime(2024, 12, 16, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The raw history with the loads that hold it: deliveries before `merge_at` merged into one, later ones apart."""
+    store = store_for(spark, data_dir, f"compact_{uuid.uuid4().hex[:8]}")
+    records = feed.loaded_records(feed_load(spark, data_dir).records)
+    raw_history.add_snapshot(store, snapshot_text_rows(spark, data_dir))
+    raw_history.add_each_delivery(store, records.where(F.col("received_at") < F.lit(merge_at)))
+    raw_history.merge_small_loads(store, after=DEFAULT_LOAD_INSTANT)
+    raw_history.add_each_delivery(store, records.where(F.col("received_at") >= F.lit(merge_at)))
+    return raw_history.with_load_bounds(store)
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

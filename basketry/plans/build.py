@@ -32,6 +32,12 @@ MODEL_INPUTS = {
     "agg_weekly_product_sales": ("fct_order_item",),
 }
 BUILD_ORDER = tuple(MODEL_INPUTS)
+# The models that each singular check reads.
+SINGULAR_INPUTS = {
+    "check_week_has_top_seller": ("agg_weekly_product_sales",),
+    "check_order_has_lines": ("fct_order",),
+    "check_facts_reconcile": ("fct_order", "fct_order_item"),
+}
 
 
 def upstream(model: str) -> set[str]:
@@ -51,7 +57,7 @@ def failed_error_relations(relations: dict[str, DataFrame], names: Sequence[str]
 
     Failed checks are logged, warnings included, but warnings stop nothing.
     """
-    checks = [k for k in declared_checks(accepted) if k.relation in names]
+    checks = [k for k in declared_checks(accepted) if k.relation in names and set(SINGULAR_INPUTS.get(k.check, ())) <= set(relations)]
     if not checks:
         return set()
     failures = check_failures(relations, checks).where(F.col("failures") > 0).collect()
@@ -87,9 +93,8 @@ def build_marts(
         for rel_name in ("stg_customers", "dim_customer", "fct_order", "fct_order_item"):
             check_scope.setdefault(rel_name, lazy.model(rel_name))
         failed |= failed_error_relations(check_scope, [name], accepted_products)
-    if len(relations) == len(BUILD_ORDER) + 1:
-        # Checks that compare several models; nothing is built after them.
-        failed_error_relations(relations, ["singular"], accepted_products)
+    # Checks of their own, on the models that were built; nothing is built after them.
+    failed_error_relations(relations, ["singular"], accepted_products)
     return spark.createDataFrame(results, "model string, status string, rows long")
 
 

@@ -1,20 +1,20 @@
 """Wiring the models together, storing the ones that are tables.
 
 `OrderModels` builds each model once, on first use. Models named in `store`
-are written to the warehouse and read back, which cuts the lineage: later
-models and checks scan the stored files instead of re-parsing the items JSON.
-The rest stay lazy views.
+are written and read back, which cuts the lineage: later models and checks scan
+the stored files instead of re-parsing the items JSON. The rest stay lazy. Storing
+a model publishes nothing; see `plans/releases.py` for that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from basketry.plans import models as m
-from basketry.sources.warehouse import Warehouse
 
 # Models the build stores as tables; the staging models and the weekly report are views.
 STORED_MODELS = ("dim_customer", "fct_order_item", "fct_order")
@@ -36,25 +36,14 @@ DEFAULT_LOAD_INSTANT = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 class OrderModels:
     """The seven models over one raw table."""
 
-    def __init__(self, raw: DataFrame, warehouse: Warehouse | None = None, store=STORED_MODELS, publish: bool = True):
-        """`store` names the models to write; without `publish` readers don't see them until `release`."""
+    def __init__(self, raw: DataFrame, keep: Callable[[DataFrame, str], DataFrame] | None = None, store=STORED_MODELS):
+        """`keep` writes a model and returns it read back; `store` names the models that it is used for."""
         self.raw = raw
-        self.warehouse = warehouse
-        self.store = set(store) if warehouse is not None else set()
-        self.publish = publish
-        self.held: dict[str, str] = {}
+        self.keep = keep
+        self.store = set(store) if keep is not None else set()
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if name not in self.store:
-            return df
-        if self.publish:
-            return self.warehouse.publish(df, name)
-        self.held[name] = self.warehouse.store(df, name)
-        return self.warehouse.table(self.held[name])
-
-    def release(self) -> None:
-        """Publish all models that were stored but held back, together or not at all."""
-        self.warehouse.release_together(self.held)
+        return self.keep(df, name) if name in self.store else df
 
     @cached_property
     def stg_orders(self) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.keys import EXTRACT_COLUMNS
 from basketry.sources.extract import ExtractError
 from basketry.sources.snapshot import invalid_items, load_snapshot, with_audit_columns
 from basketry.sources.warehouse import Warehouse
@@ -28,9 +29,11 @@ def logged_load(warehouse: Warehouse, source: str, extract: DataFrame, loaded_at
     before = None
     if warehouse.exists(LOG_TABLE):
         before = warehouse.table(LOG_TABLE).agg(F.max("run").alias("run"), F.max("published_version").alias("version")).first()
-    rows = with_audit_columns(extract, loaded_at)
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_source_row_hash").alias("n_distinct")).first()
-    rejected = invalid_items(extract).count()
+    # What can't be counted because a column is missing stays NULL.
+    n, n_distinct, rejected = extract.count(), None, None
+    if set(EXTRACT_COLUMNS) <= set(extract.columns):
+        n_distinct = with_audit_columns(extract, loaded_at).agg(F.count_distinct("_source_row_hash")).first()[0]
+        rejected = invalid_items(extract).count()
     version = before.version if before else None
     try:
         load_snapshot(warehouse, extract, loaded_at)
@@ -38,8 +41,8 @@ def logged_load(warehouse: Warehouse, source: str, extract: DataFrame, loaded_at
     except ExtractError:
         published = False
     entry = (
-        (before.run if before else 0) + 1, source, loaded_at, "published" if published else "failed", counts.n, counts.n_distinct,
-        rejected, counts.n if published else 0, version,
+        (before.run if before else 0) + 1, source, loaded_at, "published" if published else "failed", n, n_distinct,
+        rejected, n if published else 0, version,
     )
     warehouse.append_table(spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1), LOG_TABLE)
     return published

@@ -95,19 +95,9 @@ class Warehouse:
         )
         return self.table(version)
 
-    def release_together(self, versions: dict[str, str]) -> None:
-        """Publish several stored versions; if one can't be, all names show again what they did before."""
-        before = {name: self._view_target(name) if self.exists(name) else None for name in versions}
-        try:
-            for name, version in versions.items():
-                self.release(name, version)
-        except Exception:
-            for name, version in before.items():
-                if version:
-                    self.release(name, version)
-                else:
-                    self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
-            raise
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store the rows of `df` for the caller's own use and return them; what readers see under `name` stays."""
+        return self.table(self.store(df, name))
 
     def publish(self, df: DataFrame, name: str, verify=None) -> DataFrame:
         """Atomically replace the published `name` with the rows of `df`; returns those rows."""

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.plans import history as h
 from basketry.plans import rollup
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT
+from basketry.plans.raw_history import HISTORY, add_snapshot
 from basketry.sources import feed
 from basketry.sources.load_store import LoadStore
 from basketry.sources.snapshot import with_audit_columns
@@ -28,7 +29,6 @@ from basketry.sources.snapshot import with_audit_columns
 TAKEN = "taken_deliveries"
 RECORDS = "feed_records"
 QUARANTINE = "rejected_records"
-HISTORY = "orders_history"
 
 
 @dataclass
@@ -49,19 +49,17 @@ class FeedProcessor:
         self.settings = settings
 
     def seed(self) -> None:
-        """Start the history and the weekly report from the snapshot, where they are missing."""
+        """Add what the snapshot has new to the history, and start the weekly report from it if there is none."""
         keep = self.settings
-        history = keep.keep_history and self.store.table(HISTORY) is None
-        weekly = keep.keep_weekly and self.store.table(rollup.REPORT) is None
-        if not history and not weekly:
+        if not keep.keep_history and not keep.keep_weekly:
             return
         rows = with_audit_columns(keep.snapshot, keep.snapshot_loaded_at)
-        load = self.store.begin()
-        if history:
-            load.write(HISTORY, rows)
-        if weekly:
+        if keep.keep_history:
+            add_snapshot(self.store, rows)
+        if keep.keep_weekly and self.store.table(rollup.REPORT) is None:
+            load = self.store.begin()
             rollup.start_rollup(load, rows)
-        load.commit()
+            load.commit()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         load = self.store.begin()

@@ -6,9 +6,11 @@ import uuid
 import pytest
 
 from basketry import jobs
-from basketry.plans import metrics, quarantine
+from basketry.plans import metrics, quarantine, releases
 from basketry.sources.csv_folder import load_csv_folder
+from basketry.plans.pipeline import OrderModels
 from basketry.sources.load_store import LoadStore
+from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
 from tests.helpers import EXTRACT_SCHEMA, item, items, rows_of
 
@@ -46,19 +48,29 @@ def test_each_failing_order_has_its_reasons(spark):
     assert {tuple(r) for r in quarantine.failing_orders(extract(spark, *ORDERS)).collect()} == REASONS
 
 
-def test_the_rest_can_be_published_and_failures_keep_it(spark):
+def test_the_rest_can_be_published_and_failures_keep_it(spark, scratch):
+    store = LoadStore(spark, f"{scratch}/releases")
     warehouse = Warehouse(spark, database=f"releases_{uuid.uuid4().hex[:8]}")
     rows = extract(spark, *ORDERS)
-    assert jobs.try_release(warehouse, rows, AT) == (None, None, False, None, None)
+    assert releases.try_release(warehouse, store, rows, AT) == (None, None, False, None, None)
     failing = quarantine.failing_orders(rows)
     good = quarantine.rows_of_orders(rows, failing, keep=False)
-    failed, _, published, orders, lines = jobs.try_release(warehouse, good, AT)
+    failed, _, published, orders, lines = releases.try_release(warehouse, store, good, AT)
     assert (failed, published, orders, lines) == (0, True, 2, 2)
-    failed, _, published, orders, lines = jobs.try_release(warehouse, extract(spark, *ORDERS[:3]), AT)
+    failed, _, published, orders, lines = releases.try_release(warehouse, store, extract(spark, *ORDERS[:3]), AT)
     assert failed > 0 and (published, orders, lines) == (False, 2, 2)
     assert quarantine.rows_of_orders(rows, failing, keep=True).count() == len(ORDERS) - 2
 
 
+def test_readers_of_the_weekly_report_see_the_last_good_release(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    report = jobs.published_weekly_report(spark, folder)
+    assert {r.release_loaded_at for r in report.select("release_loaded_at").distinct().collect()} == {dt.datetime(2024, 11, 24)}
+    prior = jobs.source_table(spark, folder, "prior_extract")
+    good = quarantine.rows_of_orders(prior, quarantine.failing_orders(prior), keep=False)
+    assert rows_of(report.drop("release_loaded_at")) == rows_of(OrderModels(raw_rows(good, AT)).agg_weekly_product_sales)
+
+
 def test_csv_folder_loads_each_file_once_and_skips_bad_records(spark, tmp_path, scratch):
     names = ["customer_id", "customer_name", "customer_phone", "customer_email", "order_id", "order_date", "order_total", "order_items"]
     # Made-up files: one with a line break and quotes in a value, one reversed with a byte-order mark, bad ones.

@@ -1,14 +1,19 @@
 """Stored tables stay readable, failing data is never published, odd feed files load."""
 
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import jobs
 from basketry.functions.parsing import parse_items
+from basketry.plans import releases
+from basketry.plans.pipeline import MODEL_NAMES
 from basketry.sources.feed import split_csv_records
 from basketry.sources.load_log import LOG_TABLE, logged_load
+from basketry.sources.load_store import Load, LoadStore
 from basketry.sources.snapshot import raw_rows
 from basketry.sources.warehouse import Warehouse
 from tests.helpers import EXTRACT_SCHEMA, item, items
@@ -45,21 +50,61 @@ def test_a_failed_write_leaves_no_version(spark, warehouse):
     assert len([t for t in spark.catalog.listTables(warehouse.database) if t.name.startswith("numbers__v")]) == 1
 
 
-def release(spark, warehouse, *orders):
+def release(spark, store, *orders):
     rows = [("C1", "Ann", "+44-123456", "a@x.org", order, date, total, lines) for order, date, total, lines in orders]
     raw = raw_rows(spark.createDataFrame(rows, EXTRACT_SCHEMA), AT)
-    report = jobs.gated_release(spark, warehouse, raw, ["PR0001"])
+    report = releases.gated_release(store, raw, ["PR0001"])
     return {r.status for r in report.collect()}
 
 
-def test_failing_data_is_not_published_and_warnings_are(spark, warehouse):
+def test_failing_data_is_not_published_and_warnings_are(spark, scratch):
+    store = LoadStore(spark, f"{scratch}/releases")
     # Made-up orders: a clean one, one without a date, and one whose stated total is off.
     clean = ("O1", "2024-01-02", "10", items(item("PR0001", 1, 10)))
-    assert release(spark, warehouse, clean) == {"pass"}
-    assert release(spark, warehouse, clean, ("O2", "not-a-date", "5", items(item("PR0001", 1, 5)))) == {"pass", "fail"}
-    assert [r.order_id for r in warehouse.table("fct_order").collect()] == ["O1"]
-    assert release(spark, warehouse, clean, ("O3", "2024-01-03", "9", items(item("PR0001", 1, 5)))) == {"pass", "warn"}
-    assert sorted(r.order_id for r in warehouse.table("fct_order").collect()) == ["O1", "O3"]
+    assert release(spark, store, clean) == {"pass"}
+    opened = store.last()
+    assert release(spark, store, clean, ("O2", "not-a-date", "5", items(item("PR0001", 1, 5)))) == {"pass", "fail"}
+    assert [r.order_id for r in store.last().table("fct_order").collect()] == ["O1"]
+    assert release(spark, store, clean, ("O3", "2024-01-03", "9", items(item("PR0001", 1, 5)))) == {"pass", "warn"}
+    assert sorted(r.order_id for r in store.last().table("fct_order").collect()) == ["O1", "O3"]
+    assert [r.order_id for r in opened.table("fct_order").collect()] == ["O1"]
+
+
+def test_a_release_that_breaks_off_anywhere_shows_readers_the_old_tables(spark, scratch, monkeypatch):
+    store = LoadStore(spark, f"{scratch}/releases")
+    old, new = ("O1", "2024-01-02", "10", items(item("PR0001", 1, 10))), ("O2", "2024-01-03", "7", items(item("PR0001", 1, 7)))
+    release(spark, store, old)
+    write, left = Load.write, {"writes": 0}
+
+    def failing(self, name, df):
+        if left["writes"] == 0:
+            raise ConnectionError("lost")
+        left["writes"] -= 1
+        return write(self, name, df)
+
+    def seen():
+        live = store.last()
+        return {"O1" in str(live.table(name).select(F.to_json(F.struct("*"))).collect()) for name in ("stg_orders", "stg_order_items", "fct_order", "fct_order_item")}
+
+    for writes in (0, 3, 7, 8):
+        left["writes"] = writes
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(Load, "write", failing)
+            release(spark, store, new)
+        assert seen() == {True}
+    release(spark, store, new)
+    assert seen() == {False} and set(MODEL_NAMES) <= {path.name for path in pathlib.Path(scratch, "releases").iterdir()}
+
+
+def test_jobs_that_read_leave_published_tables_alone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = jobs.warehouse_for(spark, folder)
+    tables = lambda: {t.name for t in spark.catalog.listTables(before.database) if t.name in MODEL_NAMES}
+    published, releases_before = tables(), jobs.store_for(spark, folder, "releases").last()
+    for job in (jobs.dim_customer, jobs.fct_order_item, jobs.fct_order, jobs.sales_star, jobs.metric_totals, jobs.metrics_by_contact_status,
+                jobs.check_facts_reconcile, jobs.cross_layer_audit, jobs.fill_missing_weeks):
+        job(spark, folder).count()
+    assert tables() == published and jobs.store_for(spark, folder, "releases").last() == releases_before
 
 
 def test_text_after_the_items_fails_the_job(spark):
@@ -80,8 +125,10 @@ def test_every_load_run_is_logged_and_failed_ones_publish_nothing(spark, warehou
     cut = good + [("C2", "Ben", "", "", "O3", "2024-01-02", "5", '[{"quan')]
     for day, rows in enumerate([cut, good, cut, [], good], start=1):
         logged_load(warehouse, "extract", spark.createDataFrame(rows, EXTRACT_SCHEMA), AT + dt.timedelta(days=day))
+    assert not logged_load(warehouse, "extract", spark.createDataFrame(good, EXTRACT_SCHEMA).drop("order_id"), AT)
     got = [tuple(r)[3:] for r in warehouse.table(LOG_TABLE).orderBy("run").collect()]
     assert got == [
         ("failed", 4, 3, 1, 0, None), ("published", 3, 2, 0, 3, 1), ("failed", 4, 3, 1, 0, 1), ("failed", 0, 0, 0, 0, 1), ("published", 3, 2, 0, 3, 2),
+        ("failed", 3, None, None, 0, 2),
     ]
     assert warehouse.table("orders_raw").count() == 3
