@@ -6,7 +6,8 @@ bin borrows from another bin by a rule that all documents share, which keeps the
 chance that two sketches agree in a bin equal to the similarity of the sets.
 Runs of bins are the keys of buckets; in a bucket, documents with similar sketches
 are joined by star-shaped edges, and the sets of each joined group are then
-compared exactly.
+compared exactly. Small sets are compared exactly in the bucket already, as many short
+texts can share a bucket, such as comments that begin alike, without being similar.
 """
 
 from __future__ import annotations
@@ -77,42 +78,63 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(both.astype(np.int64))
 
 
-def _sketched(words: int):
+def _sketched(words: int, limit: int):
+    """Sketch all texts; sets of fewer than `limit` shingles are kept as they are too."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, sketches = [], [], []
+            nodes, sizes, sketches, small = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles))
                 sketches.append(sketch(shingles).tobytes() if len(shingles) else None)
+                small.append(shingles.tobytes() if 0 < len(shingles) < limit else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
-                ["doc_id", "node", "n_shingles", "sketch"],
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(small, pa.binary())],
+                ["doc_id", "node", "n_shingles", "sketch", "small"],
             )
 
     return run
 
 
-def _bucket_stars(least: float, ratio: float):
-    """Edges between the rows of each bucket cell whose sketches agree in `least` of the bins, or whose sets are small."""
+def _in_common(sets: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many shingles each row of `sets` shares with the same row of `others`; rows are filled up with zeros."""
+    both = np.sort(np.concatenate([sets, others], axis=1), axis=1)
+    return ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != 0)).sum(1)
+
+
+def _bucket_stars(least: float, ratio: float, limit: int):
+    """Edges between the rows of each bucket cell whose sketches agree in `least` of the bins, or whose small sets have that ratio in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["bucket", "cell"]):
             node, size = table["node"].to_numpy(), table["n_shingles"].to_numpy()
             bins = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, BINS)
-
-            def near(row: int, others: np.ndarray, bins=bins, size=size) -> np.ndarray:
-                fits = np.minimum(size[others], size[row]) >= ratio * np.maximum(size[others], size[row])
-                small = np.minimum(size[others], size[row]) < SKETCHED_SHINGLES
-                return fits & (small | ((bins[others] == bins[row]).mean(1) >= least))
+            known = np.flatnonzero(size < limit)
+            sets, place = np.zeros((len(known), limit), np.uint64), np.zeros(len(node), np.int64)
+            place[known] = np.arange(len(known))
+            shingles = np.frombuffer(b"".join(s for s in table["small"].to_pylist() if s is not None), np.uint64)
+            sets[np.arange(limit) < size[known, None]] = shingles
+
+            def alike(rows: np.ndarray, others: np.ndarray, bins=bins, size=size, sets=sets, place=place) -> np.ndarray:
+                """Which of the paired rows may be linked."""
+                low, high = np.minimum(size[rows], size[others]), np.maximum(size[rows], size[others])
+                close = low >= ratio * high
+                small, large = np.flatnonzero(close & (low < SKETCHED_SHINGLES)), np.flatnonzero(close & (low >= SKETCHED_SHINGLES))
+                common = _in_common(sets[place[rows[small]]], sets[place[others[small]]])
+                close[small] = common >= ratio * (low[small] + high[small] - common)
+                close[large] = (bins[rows[large]] == bins[others[large]]).mean(1) >= least
+                return close
+
+            def near(row: int, others: np.ndarray, alike=alike) -> np.ndarray:
+                return alike(np.full(len(others), row), others)
 
             counts = np.diff(np.r_[starts, len(node)])
             hub = np.repeat(starts, counts)
             close = np.zeros(len(node), bool)
             for low in range(0, len(node), 4096):
-                rows = slice(low, low + 4096)
-                small, large = np.minimum(size[rows], size[hub[rows]]), np.maximum(size[rows], size[hub[rows]])
-                close[rows] = (small >= ratio * large) & ((small < SKETCHED_SHINGLES) | ((bins[rows] == bins[hub[rows]]).mean(1) >= least))
+                rows = np.arange(low, min(low + 4096, len(node)))
+                close[rows] = alike(rows, hub[rows])
             hubs, reached = [], []
             for start, count, linked in zip(starts, counts, np.add.reduceat(close, starts)):
                 if linked == count:
@@ -189,11 +211,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sketched = docs.mapInArrow(_sketched(words), f"doc_id {id_type}, node long, n_shingles long, sketch binary").checkpoint()
+    # The larger of two sets that may be linked, if the smaller one is small.
+    limit = SKETCHED_SHINGLES * 100 // percent + 1
+    sketched = docs.mapInArrow(_sketched(words, limit), f"doc_id {id_type}, node long, n_shingles long, sketch binary, small binary").checkpoint()
 
     # Documents with the same set are one node, so exact copies never meet in a bucket.
     nodes = sketched.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("small").alias("small"), F.count("*").alias("copies")
     ).checkpoint()
     band = lambda b: F.xxhash64(b, F.substring("sketch", b * (2 * BAND_BINS) + 1, F.lit(2 * BAND_BINS)))
     keys = nodes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
@@ -207,10 +231,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     members = in_cells(keys.join(shared, "bucket").distinct(), "bucket", "node", "n", BUCKET_CELL_ROWS)
     similar = (
-        members.join(nodes.select("node", "n_shingles", "sketch"), "node")
-        .select("bucket", "cell", "node", "n_shingles", "sketch")
+        members.join(nodes.select("node", "n_shingles", "sketch", "small"), "node")
+        .select("bucket", "cell", "node", "n_shingles", "sketch", "small")
         .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
-        .mapInArrow(_bucket_stars(percent / 100 - SKETCH_SLACK, percent / 100), "hub long, node long")
+        .mapInArrow(_bucket_stars(percent / 100 - SKETCH_SLACK, percent / 100, limit), "hub long, node long")
     )
     clusters = components(similar).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))

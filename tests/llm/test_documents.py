@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import groups
+from basketry.llm import groups, near_duplicates as near_module
 from basketry.llm.decontamination import find_contamination, remove_contaminated
 from basketry.llm.languages import predict_languages
 from basketry.llm.line_quality import score_quality
@@ -83,6 +83,23 @@ def test_short_texts_are_linked_when_two_of_their_shingles_share_a_bin(spark):
     assert {r.doc_id: r.component_id for r in found} == {i + part: i for i in (1581, 1657, 1995) for part in (0, 1)}
 
 
+def test_short_texts_that_begin_alike_are_not_gathered(spark, monkeypatch):
+    # Made-up comments with a common opening; the groups that are compared exactly must stay as small as the true ones.
+    pick = random.Random(6)
+    texts = ["thanks for this great article about " + " ".join(f"w{pick.randint(0, 5000)}" for _ in range(pick.randint(3, 5))) for _ in range(12_000)]
+    groups_seen = []
+    found = near_module.components
+
+    def watched(edges, *names):
+        joined = found(edges, *names)
+        groups_seen.append(joined.groupBy("root").count().agg(F.max("count")).first()[0] or 0)
+        return joined
+
+    monkeypatch.setattr(near_module, "components", watched)
+    near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert max(groups_seen) <= 4
+
+
 def test_one_of_each_group_stays_with_all_columns(docs):
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns
