@@ -18,6 +18,9 @@ from basketry.sources.load_store import Load, LoadStore
 
 ORDERS = "merged_orders"
 CONTRIBUTIONS = "order_contributions"
+CONTRIBUTION_SCHEMA = (
+    "order_id string, week_start date, product_id string, product_name string, revenue decimal(38,2), quantity long, lines long"
+)
 REPLACED = "replaced_orders"
 REPORT = "weekly_report"
 WEEKS = "reported_weeks"
@@ -53,16 +56,21 @@ def report_from(contributions: DataFrame) -> DataFrame:
     ).select(*REPORT_COLUMNS)
 
 
-def in_weeks(rows: DataFrame, weeks: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows whose week is among `weeks`, where orders without a date form a week too."""
-    listed = weeks.select(F.col("week_start").alias("_week"))
-    return rows.join(listed, F.col("week_start").eqNullSafe(F.col("_week")), how)
+def in_weeks(rows: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Rows whose week is among `weeks`, where orders without a date form a week too.
+
+    The weeks become a plain filter, so that of a table partitioned by week only their files
+    are read. There can't be more of them than the calendar has.
+    """
+    listed = [row.week_start for row in weeks.select("week_start").distinct().collect()]
+    undated = F.col("week_start").isNull() & F.lit(None in listed)
+    return rows.where(F.col("week_start").isin([week for week in listed if week is not None]) | undated)
 
 
 def start_rollup(load: Load, orders: DataFrame) -> None:
     """Store a snapshot's orders, contributions and report as the state to merge into."""
     stored = load.write(ORDERS, orders.select(*HISTORY_COLUMNS))
-    report = load.write(REPORT, report_from(load.write(CONTRIBUTIONS, order_contributions(stored))))
+    report = load.write(REPORT, report_from(load.write(CONTRIBUTIONS, order_contributions(stored), partition_by="week_start")))
     load.write(WEEKS, report.select("week_start").distinct())
 
 
@@ -81,6 +89,10 @@ def _rows_after(held: DataFrame, delta: DataFrame, touched: DataFrame) -> DataFr
 def _current_contributions(store: LoadStore, weeks: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Stored contributions that no later load replaced, of some weeks or some orders."""
     rows = store.table(CONTRIBUTIONS)
+    if rows is None:
+        return store.spark.createDataFrame([], CONTRIBUTION_SCHEMA)
+    # Weeks are folder names, which read as text where no row has a date.
+    rows = rows.withColumn("week_start", F.col("week_start").cast("date"))
     if weeks is not None:
         rows = in_weeks(rows, weeks)
     if orders is not None:
@@ -101,7 +113,7 @@ def merge_into_rollup(store: LoadStore, load: Load, records: DataFrame) -> None:
     """
     delta = load.write(ORDERS, latest_delta(records))
     touched = load.write(REPLACED, delta.select(trim_spaces("order_id").alias("order_id")).distinct())
-    fresh = load.write(CONTRIBUTIONS, order_contributions(_rows_after(store.table(ORDERS), delta, touched)))
+    fresh = load.write(CONTRIBUTIONS, order_contributions(_rows_after(store.table(ORDERS), delta, touched)), partition_by="week_start")
     before = _current_contributions(store, orders=touched)
     weeks = load.write(WEEKS, before.select("week_start").unionByName(fresh.select("week_start")).distinct())
     others = _current_contributions(store, weeks=weeks).join(touched, "order_id", "left_anti")

@@ -1,6 +1,7 @@
 """Stored loads: broken-off ones never count, streams go on after them, merges touch only their weeks."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def test_only_committed_loads_are_read(spark, scratch):
 
 
 @pytest.mark.parametrize("cuts", [[[0, 1]], [[0], [1]], [[0, 1], [0, 1]]], ids=["at once", "in two", "repeated"])
-def test_merged_report_equals_a_full_rebuild(spark, scratch, cuts):
+def test_merged_report_equals_a_full_rebuild(spark, scratch, capsys, cuts):
     store = LoadStore(spark, f"{scratch}/store")
     snap = with_audit_columns(spark.createDataFrame(SNAPSHOT, EXTRACT_SCHEMA), AT)
     load = store.begin()
@@ -66,6 +67,11 @@ def test_merged_report_equals_a_full_rebuild(spark, scratch, cuts):
     merged = h.with_parsed_items(h.upsert_orders(snap, records))
     report = rollup.weekly_report(store)
     assert rows_of(report.drop("load_number")) == rows_of(OrderModels(merged).agg_weekly_product_sales)
+    week = spark.createDataFrame([(dt.date(2024, 1, 8),)], "week_start date")
+    capsys.readouterr()
+    rollup._current_contributions(store, weeks=week).explain()
+    # The scan itself leaves out the files of all other weeks.
+    assert re.search(r"PartitionFilters: \[[^]]*week_start#\d+ = 2024-01-08", capsys.readouterr().out)
     untouched = {str(r.week_start) for r in report.where("load_number = 1").collect()}
     assert untouched == {"None"}
 
@@ -83,11 +89,11 @@ def test_stream_goes_on_after_a_crash_between_any_two_writes(spark, scratch, mon
     write = Load.write
     left = {"writes": 0}
 
-    def failing(self, name, df):
+    def failing(self, name, df, **how):
         if left["writes"] == 0:
             raise ConnectionError("lost")
         left["writes"] -= 1
-        return write(self, name, df)
+        return write(self, name, df, **how)
 
     for writes in (2, 5, 4, 8):
         left["writes"] = writes
