@@ -21,8 +21,8 @@ from basketry.llm.tokens import SPACED, TextSlice, runs_of, text_slices, words_o
 #: Kinds of characters whose share of a line is a feature.
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#*$%&<>", b"|", b"!?", b"0123456789", b".,;:", b" \t"]
 OWN = len(KINDS) + 5
-#: Longer documents are judged like all others, but not learned from.
-LONGEST_TRAINING_CHAIN = 300
+#: Documents with more lines are learned from in parts of so many.
+TRAINING_CHAIN = 300
 _KIND = np.zeros((len(KINDS), 256), np.float32)
 for _row, _kind in enumerate(KINDS):
     _KIND[_row, list(_kind)] = 1
@@ -123,10 +123,11 @@ def learn_lines(texts: pa.Table, steps: int = 150, rate: float = 0.1, penalty: f
     for text in text_slices(texts["text"]):
         found = lines_of(text)
         for row, (low, high) in enumerate(zip(found.rows[:-1], found.rows[1:])):
-            if 0 < high - low <= LONGEST_TRAINING_CHAIN:
-                features.append(found.features[low:high])
-                length.append(found.length[low:high])
-                sizes.append(high - low)
+            for first in range(low, high, TRAINING_CHAIN):
+                last = min(first + TRAINING_CHAIN, high)
+                features.append(found.features[first:last])
+                length.append(found.length[first:last])
+                sizes.append(last - first)
                 owner.append(text.first + row)
     good = label[owner].astype(float) if owner else np.zeros(0)
     base = np.log((good.sum() + 0.5) / (len(good) - good.sum() + 0.5))

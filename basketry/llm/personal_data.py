@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.samples import LONGEST_TRAINING_TEXT
 
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -267,11 +266,16 @@ def listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+#: Windows of one text that are learned from, spread evenly over it.
+TEXT_WINDOWS = 40
+
+
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes, labels = [], []
         for text in batch.column(0).to_pylist():
-            starts = window_starts(text)[:40]
+            starts = window_starts(text)
+            starts = starts[:: -(-len(starts) // TEXT_WINDOWS) or 1]
             marked = np.zeros(len(text) + WINDOW, np.uint8)
             for start, kind, end in pattern_spans(text) if starts else ():
                 marked[start], marked[start + 1 : end] = 1 + 2 * kind, 2 + 2 * kind
@@ -284,7 +288,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def learn_from(docs: DataFrame, id_col: str, text_col: str, rows: int, windows: int) -> CharacterModel:
     """Learn from the pattern spans of `rows` documents at most, chosen by a hash of their ids, and `windows` windows at most."""
     chosen = docs.select(F.col(id_col).alias("__id")).orderBy(F.xxhash64("__id"), "__id").limit(rows).distinct()
-    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).where(F.col(text_col).rlike("[0-9@]") & (F.length(text_col) <= LONGEST_TRAINING_TEXT))
+    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).where(F.col(text_col).rlike("[0-9@]"))
     found = texts.select(text_col).mapInArrow(_training_windows, "codes binary, labels binary").orderBy(F.xxhash64("codes"), "codes", "labels").limit(windows).collect()
     table = lambda k: np.frombuffer(b"".join(bytes(r[k]) for r in found), np.uint8).reshape(-1, WINDOW)
     return learn_characters(table(0), table(1).astype(np.int64))

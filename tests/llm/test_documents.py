@@ -18,6 +18,7 @@ from basketry.llm.mixing import mix_sources, mixed_documents
 from basketry.llm.near_duplicates import keep_one_of_each, near_duplicates
 from basketry.llm.personal_data import find_personal_data, listed, pattern_spans
 from basketry.llm.quality_rules import judge_quality, keep_good
+from basketry.llm.samples import labelled_texts
 from basketry.llm.sharding import assign_shards
 from basketry.llm.toxicity import maximal_segments, score_toxicity
 
@@ -267,6 +268,15 @@ def test_scores_hold_on_unseen_documents(spark, data_root, operator, label):
     assert sum(r.predicted == r[label] for r in found) >= 0.93 * len(found)
 
 
+def test_long_texts_are_learned_from_over_their_whole_length(spark):
+    # Made-up texts, one of them long, whose last part alone says what it is about.
+    rows = [(1, "a" * 500_000 + "z" * 100_000, 1), (2, "short", 0), (2, "again", 0), (3, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = labelled_texts(docs, docs, "doc_id", "text", "quality", 10).to_pydict()
+    assert found["label"] == [1, 0] and found["text"][1] == "again"
+    assert len(found["text"][0]) < 51_000 and 0.1 < found["text"][0].count("z") / 50_000 < 0.25
+
+
 def test_languages_hold_on_unseen_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = predict_languages(docs, docs.where("doc_id % 2 = 0")).join(docs.where("doc_id % 2 = 1"), "doc_id").collect()
