@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -255,11 +257,16 @@ def _plausible(text: str, span: Span) -> bool:
 
 def merged(text: str, patterns: list[Span], added: list[Span]) -> list[Span]:
     """All pattern spans, and the model's where they touch none of them nor an earlier one of its own."""
-    kept = list(patterns)
+    ordered = sorted(patterns)
+    starts = [start for start, _, _ in ordered]
+    # How far the pattern spans up to each one reach, so that one look tells whether a span touches any.
+    reach = [0, *accumulate((end for _, _, end in ordered), max)]
+    found, last = [], 0
     for span in sorted(added):
-        if _plausible(text, span) and all(span[2] <= s or span[0] >= e for s, _, e in kept):
-            kept.append(span)
-    return sorted(kept)
+        if max(last, reach[bisect_left(starts, span[2])]) <= span[0] and _plausible(text, span):
+            found.append(span)
+            last = span[2]
+    return sorted(ordered + found)
 
 
 def listed(spans: list[Span]) -> str:

@@ -16,7 +16,7 @@ from basketry.llm.languages import predict_languages
 from basketry.llm.line_quality import score_quality
 from basketry.llm.mixing import mix_sources, mixed_documents
 from basketry.llm.near_duplicates import keep_one_of_each, near_duplicates
-from basketry.llm.personal_data import find_personal_data, listed, pattern_spans
+from basketry.llm.personal_data import find_personal_data, listed, merged, pattern_spans
 from basketry.llm.quality_rules import judge_quality, keep_good
 from basketry.llm.samples import labelled_texts
 from basketry.llm.sharding import assign_shards
@@ -238,6 +238,23 @@ def test_patterns_match_plain_regular_expressions():
     assert listed(pattern_spans("é 4111 1111 1111 1111.")) == "card:2:21" and pattern_spans("4111 1111 1111 1112") == []
 
 
+def test_found_spans_join_the_patterns_where_they_touch_none():
+    pick = random.Random(8)
+    text = "1" * 400
+    for _ in range(500):
+        spans = [(start, pick.randint(1, 3), start + pick.randint(12, 40)) for start in (pick.randint(0, 350) for _ in range(pick.randint(0, 12)))]
+        cut = pick.randint(0, len(spans))
+        kept = spans[:cut]
+        for span in sorted(spans[cut:]):
+            if all(span[2] <= start or span[0] >= end for start, _, end in kept):
+                kept.append(span)
+        assert merged(text, spans[:cut], spans[cut:]) == sorted(kept)
+    many = [(20 * i, 3, 20 * i + 15) for i in range(100_000)]
+    start = time.perf_counter()
+    assert len(merged("1" * 2_000_000, many[::2], many[1::2])) == 100_000
+    assert time.perf_counter() - start < 10
+
+
 def test_segments_match_their_definition():
     pick = random.Random(2)
     for _ in range(300):
