@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.keys import EXTRACT_COLUMNS
 from basketry.operators import nested
-from basketry.plans import build, buying, history, metrics, quarantine, raw_history, releases, reports, rollup
+from basketry.plans import build, buying, customers, forecast, history, metrics, quarantine, raw_history, releases, reports, restatements, rollup
 from basketry.plans import models as m
 from basketry.plans import quality as q
 from basketry.plans.pipeline import DEFAULT_LOAD_INSTANT, STORED_MODELS, OrderModels
@@ -376,6 +376,19 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buying.customer_retention(mm.stg_orders, mm.fct_order_item)
 
 
+def customer_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_contact_history(snapshot_rows(spark, data_dir))
+
+
+def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.link_customer_accounts(snapshot_rows(spark, data_dir))
+
+
+def forecast_weekly_units(spark: SparkSession, data_dir: str, first_week: dt.date = dt.date(2024, 9, 30), weeks: int = 8) -> DataFrame:
+    """Units per product and week from `first_week` on, forecast from the weeks before it, beside what was sold."""
+    return forecast.forecast_weekly_units(snapshot_models(spark, data_dir).fct_order_item, first_week, weeks)
+
+
 # --- delta feed, batch form ---------------------------------------------------------
 
 
@@ -447,6 +460,16 @@ def order_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.order_version_counts(append_changed_rows(spark, data_dir))
 
 
+# Seven Monday mornings over the weeks in which the feed arrives.
+RESTATED_AT = tuple(dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc) + dt.timedelta(weeks=n) for n in range(7))
+
+
+def weekly_restatements(spark: SparkSession, data_dir: str, instants: tuple[dt.datetime, ...] = RESTATED_AT) -> DataFrame:
+    """Revenue and orders of each week as the raw history knew them at each instant."""
+    versions = restatements.versions_known(append_changed_rows(spark, data_dir), instants)
+    return restatements.weekly_restatements(warehouse_for(spark, data_dir).keep(versions, "versions_known"))
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest delta version of each order into the snapshot and replace the raw table with it."""
     loaded = feed.loaded_records(feed_load(spark, data_dir).records)

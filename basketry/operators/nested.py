@@ -41,8 +41,8 @@ def number_fields(flat: DataFrame, item: str = "item") -> DataFrame:
     return with_values.select("*", *kinds)
 
 
-def typed_lines(flat: DataFrame, item: str = "item") -> DataFrame:
-    """Typed line columns from flattened items; non-numeric quantity or price fails the job."""
+def typed_lines(flat: DataFrame, item: str = "item", keep=("order_id",)) -> DataFrame:
+    """Typed line columns from flattened items, after the `keep` columns; non-numeric quantity or price fails the job."""
     fields = number_fields(flat, item)
 
     def number(key: str, decimal_type: str):
@@ -51,7 +51,7 @@ def typed_lines(flat: DataFrame, item: str = "item") -> DataFrame:
         )
 
     return fields.select(
-        "order_id",
+        *keep,
         F.col("line_number").cast("int").alias("line_number"),
         item_text(item, "product_id").alias("product_id"),
         item_text(item, "product_name").alias("product_name"),

@@ -12,7 +12,7 @@ shuffles fall on `customer_id` (stg_customers, partially aggregated),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.contacts import clean_email, clean_phone, is_valid_email, is_valid_phone
@@ -41,13 +41,9 @@ def stg_order_items(orders: DataFrame) -> DataFrame:
     return typed_lines(flatten_items(orders, "order_items", keep=("order_id",)))
 
 
-def stg_customers(raw: DataFrame) -> DataFrame:
-    """One cleaned, flagged row per customer from its most recent order row.
-
-    Most recent: latest parsed order date (NULL dates lose), then greatest
-    trimmed order id, then greatest cleaned name, phone and email.
-    """
-    cleaned = raw.select(
+def contact_rows(raw: DataFrame) -> DataFrame:
+    """The cleaned contact details that each order row came with."""
+    return raw.select(
         trim_spaces("customer_id").alias("customer_id"),
         parse_order_date("order_date").alias("order_date"),
         trim_spaces("order_id").alias("order_id"),
@@ -55,8 +51,16 @@ def stg_customers(raw: DataFrame) -> DataFrame:
         clean_phone("customer_phone").alias("customer_phone"),
         clean_email("customer_email").alias("customer_email"),
     )
+
+
+def stg_customers(raw: DataFrame) -> DataFrame:
+    """One cleaned, flagged row per customer from its most recent order row.
+
+    Most recent: latest parsed order date (NULL dates lose), then greatest
+    trimmed order id, then greatest cleaned name, phone and email.
+    """
     latest = latest_per_key(
-        cleaned,
+        contact_rows(raw),
         keys=["customer_id"],
         order_by=["order_date", "order_id", "customer_name", "customer_phone", "customer_email"],
         payload=["customer_name", "customer_phone", "customer_email"],
@@ -76,6 +80,11 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return customers.withColumn("has_valid_contact", F.col("is_valid_phone") | F.col("is_valid_email"))
 
 
+def line_total() -> Column:
+    """The exact total of a typed line."""
+    return (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(33,2)")
+
+
 def fct_order_item(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with its order header, surrogate key, week and exact line total.
 
@@ -96,7 +105,7 @@ def fct_order_item(items: DataFrame, orders: DataFrame) -> DataFrame:
         "product_name",
         "quantity",
         "unit_price",
-        (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(33,2)").alias("line_total"),
+        line_total().alias("line_total"),
     )
 
 
