@@ -9,6 +9,7 @@ in the light of the whole page. The weights come from small labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -26,6 +27,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "title"}
 #: Start tags that can stand in a head; any other one ends it, as does text.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+#: Start tags that can't stand in a button; an open one ends there, as its end tag was forgotten.
+ENDS_BUTTON = {"article", "aside", "body", "footer", "form", "h1", "h2", "h3", "header", "main", "nav", "ol", "p", "section", "table", "ul"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "input",
@@ -51,7 +54,9 @@ TAGS = [
     {"article", "main"}, {"nav", "menu"}, {"footer"}, {"header"}, {"aside"}, {"form", "fieldset", "dialog"}, {"p", "blockquote", "pre"},
     {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl", "dt", "dd"}, {"div", "section"}, {"table", "tr", "td", "th", "tbody"}, {"body", "html"},
 ]
-FEATURES = len(NAMES) + len(TAGS) + 5
+#: How a line begins that says who owns the page.
+OWNER_LINE = re.compile(r"\s*(©|\(c\)\s|copyright\s+(©|\(c\)|[0-9]{4}))", re.IGNORECASE)
+FEATURES = len(NAMES) + len(TAGS) + 6
 
 
 @dataclass
@@ -73,6 +78,24 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.inline, self.silent, self.block = Page(), [0], [], [], 0
         self.in_body = False
+        # How many elements of each tag are open, so that a stray end tag costs no search.
+        self.open_tags, self.inline_tags = Counter(), Counter()
+
+    def _close_block(self) -> str:
+        tag = self.page.tags[self.open.pop()]
+        self.open_tags[tag] -= 1
+        return tag
+
+    def _close_inline(self, tag: str) -> None:
+        """End the innermost open inline element of this tag and all in it."""
+        while self.inline_tags[tag]:
+            last = self.inline.pop()
+            self.inline_tags[last] -= 1
+            if last == tag:
+                break
+
+    def _end_inline(self) -> None:
+        self.inline, self.inline_tags = [], Counter()
 
     def _begin_body(self) -> None:
         """A page may leave out the body's start tag."""
@@ -82,6 +105,8 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent == ["head"] and tag not in IN_HEAD:
             self.silent = []
+        if self.silent and self.silent[0] == "button" and tag in ENDS_BUTTON:
+            self.silent = []
         if tag in SILENT and not (tag == "head" and self.silent):
             self.silent.append(tag)
         if self.silent or tag == "html" and len(self.open) > 1 or tag == "body" and self.in_body:
@@ -92,23 +117,27 @@ class _Reader(HTMLParser):
             self._begin_body()
         if tag in INLINE:
             if tag not in VOID:
+                if tag == "a":
+                    self._close_inline(tag)
                 self.inline.append(tag)
+                self.inline_tags[tag] += 1
             elif tag == "br":
                 self.handle_data(" ")
             return
         self.block += 1
         page = self.page
         while len(self.open) > 1 and tag in CLOSES.get(page.tags[self.open[-1]], ()):
-            self.open.pop()
+            self._close_block()
         if tag in VOID:
             return
-        self.inline = []
+        self._end_inline()
         found = {key: value or "" for key, value in attrs}
         page.tags.append(tag)
         page.names.append(" ".join(found.get(k, "") for k in ("class", "id", "role")).lower().replace("_", " ").replace("-", " "))
         page.parents.append(self.open[-1])
         page.labels.append(found.get("data-text"))
         self.open.append(len(page.tags) - 1)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,18 +150,15 @@ class _Reader(HTMLParser):
                 del self.silent[self.silent.index(tag) :]
             return
         if tag in INLINE:
-            if tag in self.inline:
-                del self.inline[self.inline.index(tag) :]
+            self._close_inline(tag)
             return
         self.block += 1
-        self.inline = []
+        self._end_inline()
         if tag in ("html", "body"):
             # What follows these end tags still belongs to the body.
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.page.tags[self.open[depth]] == tag:
-                del self.open[depth:]
-                break
+        while self.open_tags[tag] and self._close_block() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         if self.silent == ["head"] and data.strip():
@@ -141,13 +167,24 @@ class _Reader(HTMLParser):
             if data.strip():
                 self._begin_body()
             self.page.texts.append((self.open[-1], self.block, data))
-            if "a" in self.inline:
+            if self.inline_tags["a"]:
                 self.page.links[self.open[-1]] = self.page.links.get(self.open[-1], 0) + len(data.strip())
 
 
+def _without_open_ends(html: str) -> str:
+    """The page without a last tag that never ends; comments that never end are text.
+
+    The parser would look for the end of each of them through all the rest of the page.
+    """
+    ended = html.rfind("-->") + 1
+    html = html[:ended] + html[ended:].replace("<!--", "&lt;!--")
+    unfinished = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
+    return html[: unfinished.start()] if unfinished else html
+
+
 def read_page(html: str) -> Page:
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_without_open_ends(html))
     reader.close()
     return reader.page
 
@@ -164,11 +201,11 @@ def features(page: Page) -> np.ndarray:
         chars[page.parents[node]] += chars[node]
         links[page.parents[node]] += links[node]
     table = np.zeros((count, FEATURES))
-    told = False
+    told, owner = False, {node for node, _, text in page.texts if OWNER_LINE.match(text)}
     for node in range(count):
         row = [bool(page.names[node] and re.search(name, page.names[node])) for name in NAMES]
         told = told or page.tags[node] in TAGS[0] or row[0] and not any(row[1:]) and page.tags[node] not in TAGS[-1]
-        table[node] = [*row, *(page.tags[node] in tags for tags in TAGS), np.log1p(chars[node]) / 8, links[node] / max(1, chars[node]), chars[node] == 0, 0, 1]
+        table[node] = [*row, *(page.tags[node] in tags for tags in TAGS), np.log1p(chars[node]) / 8, links[node] / max(1, chars[node]), chars[node] == 0, node in owner, 0, 1]
     if not told and "body" in page.tags:
         # Where no element in it says that it holds the main text, the body may do so itself.
         table[page.tags.index("body"), -2] = 1
@@ -259,6 +296,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...]
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by line breaks. A null, empty or text-free page gives an empty text.
+    A repeated row is judged each time, an empty table gives none, and other columns are left out.
 
     Returns one row per input row: the `keep` columns, text and n_chars (its code points).
     """
