@@ -1,4 +1,4 @@
-"""Groups of linked rows: comparing within groups of any size, and connected components."""
+"""Comparing rows within groups of any size."""
 
 from __future__ import annotations
 
@@ -9,24 +9,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.joins import join_spread
+from basketry.operators.connected import components, join_spread
 
 
-def in_cells(members: DataFrame, group: str, member: str, size: str, cell_rows: int) -> DataFrame:
-    """Deal each group's rows into cells in which every two of its rows meet at least once.
+def link_within(members: DataFrame, group: str, cell_rows: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges that connect the rows of each group as comparing all pairs in it would.
 
-    A group of up to `cell_rows` rows is one cell. A larger one is cut into chunks,
-    and each pair of chunks is a cell, so that no task ever holds a whole large group.
+    `members` says in `n` how many rows a group has. `compare` takes (group, cell, node) and returns
+    edges (hub, node) between the linked rows of each cell. A group of up to `cell_rows` rows
+    is one cell. A larger one is cut into chunks, and one of its rows is put into each of them.
+    Rows that this connects are done, which for copies of one text are nearly all. Only the
+    others still have to meet every row of the group.
     """
-    chunks = F.ceil(F.col(size) / cell_rows)
-    own = F.pmod(F.xxhash64(member, group), chunks).cast("int")
-    return (
-        members.withColumn("chunks", chunks.cast("int"))
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumn("cell", F.least("own", "other") * F.col("chunks") + F.greatest("own", "other"))
-        .drop("chunks", "own", "other")
+    few = members.where(F.col("n") <= cell_rows).select(group, F.lit(0).cast("long").alias("cell"), "node")
+    large = members.where(F.col("n") > cell_rows)
+    if large.isEmpty():
+        return compare(few)
+    large = large.select(group, "node", "n").checkpoint()
+    rows, chunks = large.count(), F.ceil(F.col("n") / cell_rows)
+    dealt = lambda count: F.pmod(F.xxhash64("node", group), count).cast("long")
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), (count - 1).cast("long")))
+    centres = large.groupBy(group).agg(F.min("node").alias("centre"), F.first("n").alias("n"))
+    everywhere = centres.select(group, numbers(chunks).alias("cell"), F.col("centre").alias("node"))
+    # The centre's own chunk holds it twice, which adds no edge.
+    first = compare(few.union(large.select(group, dealt(chunks).alias("cell"), "node")).union(everywhere)).checkpoint()
+
+    roots = components(first).checkpoint()
+    reached = centres.join(roots, F.col("centre") == F.col("node"), "left").select(group, F.col("root").alias("reached"), F.col("n").alias("size"))
+    left = join_spread(large, reached, group, "size", rows).join(roots, "node", "left")
+    left = left.where("root is null or reached is null or root != reached").select(group, "node", "n").checkpoint()
+    if left.isEmpty():
+        return first
+    sizes = left.groupBy(group).agg(F.count("*").alias("left")).withColumn("parts", F.ceil(F.col("left") / cell_rows))
+    own = join_spread(left, sizes, group, "left", rows).select(group, "node", (dealt(F.col("parts")) * chunks).alias("part"), numbers(chunks).alias("chunk"))
+    # The groups' own sizes say how many of their rows this join spreads.
+    counted = sizes.join(centres.select(group, F.col("n").alias("size")), group).select(group, "parts", "size")
+    others = join_spread(large, counted, group, "size", rows).select(group, "node", dealt(chunks).alias("chunk"), chunks.alias("chunks"), numbers(F.col("parts")).alias("part"))
+    cells = own.select(group, (F.col("part") + F.col("chunk")).alias("cell"), "node").union(
+        others.select(group, (F.col("part") * F.col("chunks") + F.col("chunk")).alias("cell"), "node")
     )
+    return first.union(compare(cells))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -77,36 +99,3 @@ def stars(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np
     if not hubs:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(hubs), np.concatenate(reached)
-
-
-def _lowest(pairs: DataFrame) -> DataFrame:
-    """The smallest of each node and its neighbours, and how many neighbours it has."""
-    return pairs.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("low", "node"))
-
-
-def components(edges: DataFrame, first: str = "hub", second: str = "node") -> DataFrame:
-    """Label every node that has an edge with the smallest node it is connected with.
-
-    Alternates two steps until the edges no longer change: each node hangs its larger
-    neighbours, then its smaller ones and itself, on the smallest neighbour. Every step
-    is a grouped minimum and a join in which the edges of a node with very many of them
-    stay spread over the tasks. Each step is checkpointed. Returns (node, root), roots included.
-    """
-    pairs = edges.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
-    ).distinct().checkpoint()
-    seen = None
-    while True:
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
-        both = pairs.union(pairs.select("root", "node"))
-        hung = (
-            join_spread(both, _lowest(both), "node", "n", 2 * state[0]).where("root > node")
-            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct().checkpoint()
-        )
-        moved = join_spread(hung, _lowest(hung), "node", "n", 2 * state[0])
-        ends = F.explode(F.array("node", "root")).alias("node")
-        pairs = moved.select(ends, F.col("low").alias("root")).where("node != root").distinct().checkpoint()
-    return pairs.union(pairs.select("root", "root").distinct())

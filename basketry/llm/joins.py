@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Up to this many rows of a few numbers each fit into every task's memory.
 BROADCAST_ROWS = 1_000_000
-#: Keys that more than this share of all rows have are very frequent; there are fewer than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
 
 
 def join_counted(large: DataFrame, other: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -21,17 +19,6 @@ def join_counted(large: DataFrame, other: DataFrame, on, how: str = "inner") ->
     return large.join(F.broadcast(other) if few else other, on, how)
 
 
-def join_spread(rows: DataFrame, values: DataFrame, key: str, count: str, total: int) -> DataFrame:
-    """Join `rows` with `values`, which has one row for each key and says in `count` how many rows have it.
-
-    Rows of very frequent keys stay where they are and get their values by broadcast, so
-    that no task receives all rows of one key. `total` is at least the number of rows.
-    """
-    often = F.col(count) > HOT_SHARE * total
-    hot, others = F.broadcast(values.where(often).drop(count)), values.where(~often).drop(count)
-    return rows.join(hot, key).union(rows.join(hot.select(key), key, "left_anti").join(others, key))
-
-
 def document_key(id_col: str, text_col: str) -> Column:
     """Tells documents apart where ids are missing or repeat: the id, missing ones last, and a hash of the text."""
     return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.groups import components, in_cells, stars, whole_groups
-from basketry.llm.joins import document_key, join_counted, join_spread
+from basketry.llm.groups import link_within, stars, whole_groups
+from basketry.llm.joins import document_key, join_counted
 from basketry.llm.tokens import SPACED, mix, runs_of, text_slices, words_of
+from basketry.operators.connected import components, join_spread
 
 BINS = 256
 BAND_BINS = 5
@@ -229,24 +230,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Bands often gather the same documents; such a group is looked at once.
         .groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     )
-    members = in_cells(keys.join(shared, "bucket").distinct(), "bucket", "node", "n", BUCKET_CELL_ROWS)
-    similar = (
-        members.join(nodes.select("node", "n_shingles", "sketch", "small"), "node")
-        .select("bucket", "cell", "node", "n_shingles", "sketch", "small")
-        .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
-        .mapInArrow(_bucket_stars(percent / 100 - SKETCH_SLACK, percent / 100, limit), "hub long, node long")
-    )
-    clusters = components(similar).withColumnRenamed("root", "cluster")
+
+    def compare_sketches(cells: DataFrame) -> DataFrame:
+        return (
+            cells.join(nodes.select("node", "n_shingles", "sketch", "small"), "node")
+            .select("bucket", "cell", "node", "n_shingles", "sketch", "small")
+            .repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
+            .mapInArrow(_bucket_stars(percent / 100 - SKETCH_SLACK, percent / 100, limit), "hub long, node long")
+        )
+
+    members = keys.join(shared, "bucket").distinct().checkpoint()
+    clusters = components(link_within(members, "bucket", BUCKET_CELL_ROWS, compare_sketches)).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     wanted = clusters.join(nodes.select("node", "first_id"), "node").select("node", F.col("first_id").alias("doc_id"))
     sets = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(_hashed_sets(words), "node long, shingles binary")
-    cells = in_cells(clusters.join(sizes, "cluster"), "cluster", "node", "n", CLUSTER_CELL_ROWS)
-    linked = (
-        cells.join(sets, "node").select("cluster", "cell", "node", "shingles")
-        .repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "node")
-        .mapInArrow(_exact_stars(percent), "hub long, node long")
-    )
-    roots = components(linked)
+
+    def compare_sets(cells: DataFrame) -> DataFrame:
+        return (
+            cells.join(sets, "node").select("cluster", "cell", "node", "shingles")
+            .repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "node")
+            .mapInArrow(_exact_stars(percent), "hub long, node long")
+        )
+
+    roots = components(link_within(clusters.join(sizes, "cluster"), "cluster", CLUSTER_CELL_ROWS, compare_sets))
     rooted = nodes.select("node", "first_id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = rooted.join(smallest, "root").select("node", "component_id", "copies").checkpoint()

@@ -16,6 +16,7 @@ from basketry.llm.languages import predict_languages
 from basketry.llm.line_quality import score_quality
 from basketry.llm.mixing import mix_sources, mixed_documents
 from basketry.llm.near_duplicates import keep_one_of_each, near_duplicates
+from basketry.operators.connected import components
 from basketry.llm.personal_data import find_personal_data, listed, merged, pattern_spans
 from basketry.llm.quality_rules import judge_quality, keep_good
 from basketry.llm.samples import labelled_texts
@@ -129,18 +130,28 @@ def test_a_text_that_most_rows_hold_keeps_its_group(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 3000 or i == 9000 else i for i, _ in rows}
 
 
-def test_a_group_larger_than_a_cell_is_compared_whole(spark):
-    members = spark.range(50).select(F.lit(1).alias("g"), F.col("id").alias("m"), F.lit(50).alias("n"))
-    cells = collections.defaultdict(set)
-    for row in groups.in_cells(members, "g", "m", "n", 10).collect():
-        cells[row.cell].add(row.m)
-    together = {(a, b) for cell in cells.values() for a in cell for b in cell}
-    assert len(together) == 2500 and max(map(len, cells.values())) < 50
+@pytest.mark.parametrize("linked,most", [("true", 3), ("abs(a.node - b.node) in (0, 1)", 60), ("a.node % 3 = b.node % 3", 60)])
+def test_groups_larger_than_a_cell_are_connected_as_if_compared_whole(spark, linked, most):
+    # Two large groups and a small one; what is linked differs from case to case.
+    sizes = {1: 400, 2: 130, 3: 7}
+    members = spark.createDataFrame([(g, 1000 * g + i, n) for g, n in sizes.items() for i in range(n)], "g long, node long, n long")
+    compared = []
+
+    def compare(cells):
+        compared.append(cells.count())
+        assert cells.groupBy("g", "cell").count().agg({"count": "max"}).first()[0] <= 80
+        pairs = cells.alias("a").join(cells.alias("b"), F.expr(f"a.g = b.g and a.cell = b.cell and a.node < b.node and {linked}"))
+        return pairs.select(F.col("a.node").alias("hub"), F.col("b.node").alias("node"))
+
+    found = {r.node: r.root for r in components(groups.link_within(members, "g", 20, compare)).collect()}
+    pairs = members.alias("a").join(members.alias("b"), F.expr(f"a.g = b.g and a.node < b.node and {linked}"))
+    whole = {r.node: r.root for r in components(pairs.select(F.col("a.node").alias("hub"), F.col("b.node").alias("node"))).collect()}
+    assert found == whole and sum(compared) <= most * sum(sizes.values())
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)], "hub long, node long")
-    assert {r.node: r.root for r in groups.components(edges).collect()} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}}
+    assert {r.node: r.root for r in components(edges).collect()} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}}
 
 
 def test_contamination_matches_a_plain_search(spark):
