@@ -35,7 +35,11 @@ def _mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return assign_shards(docs)
+    """The documents may have columns of these names, which stay as they are."""
+    prefix, taken = "", {name.lower() for name in docs.columns}
+    while taken & {f"{prefix}{name}" for name in ("shard", "shard_bits", "n_bytes")}:
+        prefix += "new_"
+    return assign_shards(docs, prefix=prefix)
 
 
 STAGES = [
