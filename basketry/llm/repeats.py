@@ -32,6 +32,8 @@ from basketry.session import shared_dir
 #: The differences of these numbers give every number below PERIOD.
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 SLICE_BYTES = 4 << 20
+#: Slices that are written, and later read, at a time; Parquet would gather a hundred before it looks at their size.
+SLICES_AT_ONCE = 4
 BUCKET_BYTES = 8 << 20
 #: Up to this many bytes of answers are sent to every task instead of shuffling the slices.
 BROADCAST_BYTES = 64 << 20
@@ -246,6 +248,13 @@ def _removing(length: int, bucket_bits: int):
     return run
 
 
+def store_slices(texts: DataFrame, folder: str) -> DataFrame:
+    """Pack texts (id, text) into slices and store them, so that a slice is the same whenever it is read again."""
+    options = {"compression": "zstd", "parquet.block.row.count.limit": SLICES_AT_ONCE}
+    texts.mapInArrow(_packed, SLICE).write.options(**options).parquet(folder)
+    return texts.sparkSession.read.schema(SLICE).parquet(folder)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Remove from each text all that lies in a string of `length` bytes which also starts in a document with a smaller id.
 
@@ -269,10 +278,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     later = F.coalesce(order > F.col("first"), F.lit(False))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
     copies = known.where(later).select(F.col("id").alias("doc_id"), F.col("size").alias("n_bytes"), whole.alias("spans"), F.lit(b"").alias("kept"))
-    # Stored, so that a slice is the same whenever it is read again.
-    folder = f"{shared_dir(spark)}/slices-{uuid.uuid4().hex}"
-    known.where(~later).select("id", "text").mapInArrow(_packed, SLICE).write.option("compression", "zstd").parquet(folder)
-    slices = spark.read.schema(SLICE).parquet(folder)
+    slices = store_slices(known.where(~later).select("id", "text"), f"{shared_dir(spark)}/slices-{uuid.uuid4().hex}")
     total = slices.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     bucket_bits = (total // BUCKET_BYTES).bit_length()
     sampled = _with_answers(slices, slices.mapInArrow(_asking(length, bucket_bits, False), ASKED), "tied")

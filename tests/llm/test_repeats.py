@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import repeats
 from basketry.llm.repeats import COVER, PERIOD, remove_repeats
@@ -67,3 +69,12 @@ def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
     with pytest.raises(ValueError):
         remove_repeats(spark.createDataFrame([], SCHEMA), length=20)
+
+
+def test_few_slices_are_stored_together(spark, scratch):
+    # Made-up texts that fill a slice each.
+    texts = spark.range(0, 9, 1, 1).select("id", F.repeat(F.col("id").cast("string"), repeats.SLICE_BYTES).alias("text"))
+    stored = repeats.store_slices(texts, f"{scratch}/slices")
+    assert stored.count() == 9
+    parts = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in stored.inputFiles()]
+    assert max(part.row_group(n).num_rows for part in parts for n in range(part.num_row_groups)) <= repeats.SLICES_AT_ONCE
