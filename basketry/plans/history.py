@@ -21,17 +21,18 @@ from basketry.sources.feed import is_order_file
 HISTORY_COLUMNS = (*EXTRACT_COLUMNS, "_source_row_hash", "_loaded_at")
 
 
-def unseen_versions(records: DataFrame, held: DataFrame) -> DataFrame:
+def unseen_versions(records: DataFrame, held: DataFrame, batch: str | None = None) -> DataFrame:
     """The loaded feed records that a history holding `held` still lacks.
 
     Each delivery is a batch, in arrival order. A record counts as seen if an earlier
     batch or `held` has its order id and row hash; repeats within one batch all stay.
     Only ids and hashes of the history are read, and only the feed's rows move whole.
+    A column named `batch`, if wanted, tells the deliveries apart and sorts in their order.
     """
     pair = ["order_id", "_source_row_hash"]
     rows = records.select(*HISTORY_COLUMNS, F.struct("received_at", "file_name", "content_sha256").alias("_batch"))
     first = rows.groupBy(*pair).agg(F.min("_batch").alias("_batch")).join(held.select(*pair), pair, "left_anti")
-    return rows.join(first, [*pair, "_batch"], "left_semi").select(*HISTORY_COLUMNS)
+    return rows.join(first, [*pair, "_batch"], "left_semi").select(*HISTORY_COLUMNS, *([F.col("_batch").alias(batch)] if batch else []))
 
 
 def unseen_rows(rows: DataFrame, held: DataFrame) -> DataFrame:

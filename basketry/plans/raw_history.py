@@ -36,9 +36,7 @@ def add_deliveries(store: LoadStore, records: DataFrame) -> None:
 
 def add_each_delivery(store: LoadStore, records: DataFrame) -> None:
     """Add each delivery of `records` as a load of its own, in arrival order."""
-    delivery = ["received_at", "file_name", "content_sha256"]
-    for row in records.select(*delivery).distinct().orderBy(*delivery).collect():
-        add_deliveries(store, records.where((F.col("file_name") == row.file_name) & (F.col("content_sha256") == row.content_sha256)))
+    store.add_each(HISTORY, unseen_versions(records, store.table(HISTORY), "_delivery").checkpoint(), "_delivery")
 
 
 def merge_small_loads(store: LoadStore, before: dt.datetime | None = None, after: dt.datetime | None = None) -> None:

@@ -46,6 +46,12 @@ def fed(spark, scratch):
     return store, records
 
 
+def test_deliveries_become_loads_of_their_own_in_one_commit(fed):
+    store, _ = fed
+    assert sorted(r.load_number for r in store.table(raw_history.HISTORY).select("load_number").distinct().collect()) == [1, 2, 3, 4]
+    assert len(store.spark.read.parquet(f"{store.location}/commits").inputFiles()) == 2
+
+
 def test_merged_loads_hold_the_same_rows_and_old_readers_finish(fed):
     store, records = fed
     opened, before = store.table(raw_history.HISTORY), versions(store)
