@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketry import jobs
 from basketry.functions.keys import EXTRACT_COLUMNS, extract_row_hash
 from basketry.plans import history as h
 from basketry.sources import feed
@@ -163,3 +165,14 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch):
     dels = feed.with_content_key(deliveries(spark))
     batch = feed.loaded_records(feed.delivery_records(feed.taken_deliveries(dels)))
     assert streamed == sorted((r.file_name, r.record_number, r._source_row_hash) for r in batch.collect())
+
+
+@pytest.mark.parametrize("files", [1, 3])
+@pytest.mark.parametrize("job", [jobs.ingest_feed_files])
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch, job, files):
+    # Made-up orders beside the made-up deliveries.
+    orders = [("C1", "Ann", "", "", "O1", "2024-11-30", "10", items(item("PR0001", 1, 10)))]
+    spark.createDataFrame(orders, EXTRACT_SCHEMA).write.parquet(f"{scratch}/order_extract.parquet")
+    deliveries(spark).repartition(files).write.parquet(f"{scratch}/feed_files.parquet")
+    expected = {jobs.ingest_feed_files: 5, jobs.stream_current_orders: 4, jobs.stream_weekly_product_sales: 1}
+    assert job(spark, scratch).count() == expected[job]
