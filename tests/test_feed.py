@@ -168,7 +168,7 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch):
 
 
 @pytest.mark.parametrize("files", [1, 3])
-@pytest.mark.parametrize("job", [jobs.ingest_feed_files, jobs.stream_current_orders])
+@pytest.mark.parametrize("job", [jobs.ingest_feed_files, jobs.stream_current_orders, jobs.stream_weekly_product_sales])
 def test_streams_read_a_table_stored_as_a_folder(spark, scratch, job, files):
     # Made-up orders beside the made-up deliveries.
     orders = [("C1", "Ann", "", "", "O1", "2024-11-30", "10", items(item("PR0001", 1, 10)))]
