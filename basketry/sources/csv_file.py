@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.sources.extract import ExtractError
-from basketry.sources.feed import csv_table, split_csv_records
+from basketry.sources.feed import csv_records, split_csv_records
 from basketry.sources.snapshot import load_snapshot, require_columns, with_audit_columns
 from basketry.sources.warehouse import Warehouse
 
@@ -88,11 +88,11 @@ def read_csv_file(spark: SparkSession, path: str) -> DataFrame:
     pieces = lines.join(F.broadcast(states), "block").select("block", "value", "inside").mapInArrow(_split_blocks, PIECES)
     crossing = pieces.where(F.col("piece").isNotNull())
     owner = F.max(F.when(F.col("piece") == "start", F.col("block"))).over(Window.orderBy("block", F.col("piece") == "start"))
-    joined = (
+    texts = (
         crossing.select("block", "text", owner.alias("record")).groupBy("record")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "text"))), lambda p: p["text"]), "").alias("text"))
-        .select(F.explode(csv_table("text")).alias("r")).select("r.fields")
     )
+    joined = csv_records(texts.select("text"), "text").select("fields")
     whole = pieces.where(F.col("piece").isNull() & ~((F.col("block") == 0) & (F.col("number") == 0))).select("fields")
     records = whole.union(joined).where(F.size("fields") > 0)
     too_long = F.raise_error(F.concat(F.lit("a record has more fields than the header: "), F.to_json("fields")))

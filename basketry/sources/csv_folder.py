@@ -33,13 +33,12 @@ def headed_records(files: DataFrame) -> DataFrame:
     Left out are records with another number of fields than their header or with items
     text that isn't JSON, and files that lack a column.
     """
-    tables = files.select(feed.csv_table(F.ltrim("content", F.lit("\ufeff"))).alias("t"))
-    records = tables.select(F.col("t")[0]["fields"].alias("header"), F.explode("t").alias("r")).where("r.record_number > 0")
-    whole = records.where(F.size("r.fields") == F.size("header")).where(
+    records = feed.csv_records(files.select(F.ltrim("content", F.lit("\ufeff")).alias("content"))).where("record_number > 0")
+    whole = records.where(F.size("fields") == F.size("header")).where(
         F.size(F.array_except(F.array(*map(F.lit, EXTRACT_COLUMNS)), "header")) == 0
     )
     named = whole.select(*[
-        F.get("r.fields", (F.array_position("header", F.lit(c)) - 1).cast("int")).alias(c) for c in EXTRACT_COLUMNS
+        F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int")).alias(c) for c in EXTRACT_COLUMNS
     ])
     return named.where(is_blank("order_items") | is_json_document("order_items"))
 

@@ -12,8 +12,8 @@ than eight fields, or whose non-blank items text is not one valid JSON
 document, is rejected and quarantined; the rest load.
 
 Splitting a file's text into records is the one step Spark's built-ins cannot
-express (quoted line breaks). It runs as an Arrow-batched pandas UDF around
-Python's C `csv` reader, one file per value; everything after it is Spark.
+express (quoted line breaks). It runs around Python's C `csv` reader, one file
+at a time, and hands on its records in chunks; everything after it is Spark.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ import csv
 import io
 import re
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from basketry.functions.keys import EXTRACT_COLUMNS, extract_row_hash
 from basketry.functions.parsing import is_blank, is_json_document
@@ -38,11 +39,10 @@ FEED_FILE_PATTERN = r".*orders_.*[.]csv"
 
 LONE_CR = re.compile(r"\r(?!\n)")
 
-RECORD_TYPE = T.ArrayType(
-    T.StructType(
-        [T.StructField("record_number", T.IntegerType()), T.StructField("fields", T.ArrayType(T.StringType()))]
-    )
-)
+#: Characters of a file's fields that are handed on at a time.
+CHUNK = 1 << 20
+TEXTS = T.ArrayType(T.StringType())
+RECORDS = T.ArrayType(T.StructType([T.StructField("record_number", T.IntegerType()), T.StructField("fields", TEXTS)]))
 
 
 def is_order_file(name: Column | str) -> Column:
@@ -50,38 +50,68 @@ def is_order_file(name: Column | str) -> Column:
     return c.rlike(r"\A(?:" + FEED_FILE_PATTERN + r")\z")
 
 
-def split_csv_records(text: str | None, first: int = 1) -> list[dict]:
-    """The records from number `first` on; the header line is number 0.
+def csv_rows(text: str | None) -> Iterator[list[str]]:
+    """The fields of each record, the header line included.
 
     LF or CR LF ends a record; a line break inside quotes belongs to the value,
     and so does a CR that no LF follows. A field may be of any length: one
     unclosed quote must cost its own file's records, not the whole load.
     """
     if text is None:
-        return []
+        return
     csv.field_size_limit(sys.maxsize)
     lone = LONE_CR.search(text)
     # The reader ends a record at any CR, so a lone one is stood in for by a character that the text lacks.
     stand_in = next(chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text) if lone else ""
     text = LONE_CR.sub(stand_in, text) if lone else text
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
-    out = []
-    for number, fields in enumerate(reader):
-        if number < first:
-            continue
-        out.append({"record_number": number, "fields": [f.replace(stand_in, "\r") for f in fields] if lone else fields})
-    return out
-
+    for fields in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False):
+        yield [f.replace(stand_in, "\r") for f in fields] if lone else fields
 
-@pandas_udf(RECORD_TYPE)
-def csv_records(content: pd.Series) -> pd.Series:
-    return content.map(split_csv_records)
 
-
-@pandas_udf(RECORD_TYPE)
-def csv_table(content: pd.Series) -> pd.Series:
-    """As `csv_records`, with the header line as record 0."""
-    return content.map(lambda text: split_csv_records(text, first=0))
+def split_csv_records(text: str | None, first: int = 1) -> list[dict]:
+    """The records from number `first` on; the header line is number 0."""
+    return [{"record_number": number, "fields": fields} for number, fields in enumerate(csv_rows(text)) if number >= first]
+
+
+def _chunks(rows: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    held, size = [], 0
+    for fields in rows:
+        held.append(fields)
+        size += sum(map(len, fields))
+        if size >= CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk of a file's records: the other columns, the header's fields and the records."""
+    for batch in batches:
+        *names, content = batch.schema.names
+        for row in range(batch.num_rows):
+            header, number = None, 0
+            for held in _chunks(csv_rows(batch.column(content)[row].as_py())):
+                header = header or pa.array([held[0]], pa.list_(pa.string()))
+                ends = np.cumsum([0, *map(len, held)], dtype=np.int32)
+                fields = pa.ListArray.from_arrays(pa.array(ends), pa.array([f for record in held for f in record], pa.string()))
+                numbers = pa.array(np.arange(number, number + len(held), dtype=np.int32))
+                records = pa.StructArray.from_arrays([numbers, fields], ["record_number", "fields"])
+                number += len(held)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name).slice(row, 1) for name in names), header, pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), records)],
+                    [*names, "header", "records"],
+                )
+
+
+def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
+    """The records of CSV texts: the other columns, then header (its fields), record_number and fields.
+
+    The header line is record 0. A task holds one file and a chunk of its records at a time.
+    """
+    others = [c for c in files.columns if c != content]
+    schema = T.StructType([*files.select(*others).schema.fields, T.StructField("header", TEXTS), T.StructField("records", RECORDS)])
+    return files.select(*others, content).mapInArrow(_split_files, schema).select(*others, "header", F.inline("records"))
 
 
 # Ship this module's functions to Python workers by value, so the UDF runs
@@ -135,16 +165,8 @@ def delivery_records(taken: DataFrame) -> DataFrame:
 
     `reason` is NULL for a loadable record, else 'field_count' or 'invalid_json'.
     """
-    records = taken.select(
-        "file_name", "received_at", "content_sha256", F.explode(csv_records("content")).alias("r")
-    ).select(
-        "file_name",
-        "received_at",
-        "content_sha256",
-        F.col("r.record_number").alias("record_number"),
-        F.col("r.fields").alias("fields"),
-        F.size("r.fields").alias("n_fields"),
-    )
+    split = csv_records(taken.select("file_name", "received_at", "content_sha256", "content")).where("record_number > 0")
+    records = split.drop("header").withColumn("n_fields", F.size("fields"))
     items = F.col("fields")[7]
     reason = (
         F.when(F.col("n_fields") != 8, F.lit("field_count"))

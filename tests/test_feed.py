@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,16 @@ def test_stream_survives_restart_and_matches_batch(spark, scratch):
     assert streamed == sorted((r.file_name, r.record_number, r._source_row_hash) for r in batch.collect())
 
 
+def test_a_large_file_is_split_in_chunks(spark):
+    # Made-up records that together are some times as long as a chunk.
+    text = "a,b\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(3000))
+    batch = pa.RecordBatch.from_pydict({"file_name": ["f", "g"], "content": [text, "a,b\n1,2\n"]})
+    rows = [row for found in feed._split_files(iter([batch])) for row in found.to_pylist()]
+    assert [r["file_name"] for r in rows] == ["f", "f", "f", "g"] and all(r["header"] == ["a", "b"] for r in rows)
+    assert all(len(r["records"]) <= 1100 for r in rows)
+    assert [r["record_number"] for row in rows[:3] for r in row["records"]] == list(range(3001))
+
+
 @pytest.mark.parametrize("files", [1, 3])
 @pytest.mark.parametrize("job", [jobs.ingest_feed_files, jobs.stream_current_orders, jobs.stream_weekly_product_sales])
 def test_streams_read_a_table_stored_as_a_folder(spark, scratch, job, files):
