@@ -243,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = components(link_within(members, "bucket", BUCKET_CELL_ROWS, compare_sketches)).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     wanted = clusters.join(nodes.select("node", "first_id"), "node").select("node", F.col("first_id").alias("doc_id"))
-    sets = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(_hashed_sets(words), "node long, shingles binary")
+    sets = join_counted(docs, wanted, "doc_id").select("node", "text").mapInArrow(_hashed_sets(words), "node long, shingles binary")
 
     def compare_sets(cells: DataFrame) -> DataFrame:
         return (

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 #: Keys that more than this share of all rows have are very frequent; there are fewer than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
+#: Up to this many rows of a few numbers each fit into every task's memory.
+BROADCAST_ROWS = 1_000_000
+#: Edges that one task takes; fewer tasks leave fewer small files behind.
+TASK_EDGES = 50_000
 
 
 def join_spread(rows: DataFrame, values: DataFrame, key: str, count: str, total: int) -> DataFrame:
@@ -14,7 +18,10 @@ def join_spread(rows: DataFrame, values: DataFrame, key: str, count: str, total:
 
     Rows of very frequent keys stay where they are and get their values by broadcast, so
     that no task receives all rows of one key. `total` is at least the number of rows.
+    Few rows have few keys, and then all values are broadcast and no row moves.
     """
+    if total <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(values.drop(count)), key)
     often = F.col(count) > HOT_SHARE * total
     hot, others = F.broadcast(values.where(often).drop(count)), values.where(~often).drop(count)
     return rows.join(hot, key).union(rows.join(hot.select(key), key, "left_anti").join(others, key))
@@ -42,12 +49,14 @@ def components(edges: DataFrame, first: str = "hub", second: str = "node") -> Da
         if state == seen or not state[0]:
             break
         seen = state
+        tasks = 1 + state[0] // TASK_EDGES
+        pairs = pairs.coalesce(tasks)
         both = pairs.union(pairs.select("root", "node"))
         hung = (
             join_spread(both, _lowest(both), "node", "n", 2 * state[0]).where("root > node")
-            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct().checkpoint()
+            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct().coalesce(tasks).checkpoint()
         )
         moved = join_spread(hung, _lowest(hung), "node", "n", 2 * state[0])
         ends = F.explode(F.array("node", "root")).alias("node")
-        pairs = moved.select(ends, F.col("low").alias("root")).where("node != root").distinct().checkpoint()
+        pairs = moved.select(ends, F.col("low").alias("root")).where("node != root").distinct().coalesce(tasks).checkpoint()
     return pairs.union(pairs.select("root", "root").distinct())

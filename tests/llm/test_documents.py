@@ -16,6 +16,7 @@ from basketry.llm.languages import predict_languages
 from basketry.llm.line_quality import score_quality
 from basketry.llm.mixing import mix_sources, mixed_documents
 from basketry.llm.near_duplicates import keep_one_of_each, near_duplicates
+from basketry.operators import connected
 from basketry.operators.connected import components
 from basketry.llm.personal_data import find_personal_data, listed, merged, pattern_spans
 from basketry.llm.quality_rules import judge_quality, keep_good
@@ -154,6 +155,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.root for r in components(edges).collect()} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_components_are_the_same_when_rows_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(connected, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(connected, "TASK_EDGES", 10)
+    test_components_of_a_long_chain_and_a_star(spark)
+
+
+def test_values_for_few_rows_come_to_the_rows(spark):
+    rows = spark.range(100, numPartitions=3).withColumn("key", F.col("id") % 5)
+    joined = connected.join_spread(rows, rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")), "key", "n", 100)
+    assert joined.rdd.getNumPartitions() == 3
+    assert sorted((r.id, r.last) for r in joined.collect()) == [(i, 95 + i % 5) for i in range(100)]
+
+
 def test_contamination_matches_a_plain_search(spark):
     item = prose(25, 8)
     words = item.split()
