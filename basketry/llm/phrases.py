@@ -39,20 +39,21 @@ COUNTED = "lang string, head binary, branch byte, rest binary, text string, f lo
 
 @dataclass
 class Counts:
-    """Phrases by hash: the ids of their words, how often they occur, and optionally their text."""
+    """Phrases by hash: the ids of their words, how often they occur, and for single words their text."""
 
     codes: np.ndarray
     words: np.ndarray
     f: np.ndarray
-    texts: np.ndarray
+    texts: np.ndarray | None = None
 
     def take(self, rows) -> Counts:
-        return Counts(self.codes[rows], self.words[rows], self.f[rows], self.texts[rows])
+        return Counts(self.codes[rows], self.words[rows], self.f[rows], None if self.texts is None else self.texts[rows])
 
     @staticmethod
     def merged(parts: list[Counts]) -> Counts:
         """All parts as one, sorted by hash, with equal phrases added up."""
-        every = Counts(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("codes", "words", "f", "texts")))
+        names = ("codes", "words", "f") if parts[0].texts is None else ("codes", "words", "f", "texts")
+        every = Counts(*(np.concatenate([getattr(p, name) for p in parts]) for name in names))
         every = every.take(np.argsort(every.codes, kind="stable"))
         heads = np.flatnonzero(np.r_[True, every.codes[1:] != every.codes[:-1]])
         total = np.add.reduceat(every.f, heads)
@@ -92,13 +93,14 @@ class Node:
             self.children.setdefault(int(value), Node(self.depth + 1)).add(counts.take(branch == value))
 
     def run(self) -> Iterator[Counts]:
-        """The containers of this subtree in the order of their prefixes."""
+        """The containers of this subtree in the order of their prefixes; each leaves the subtree when it is given out."""
         if self.children is None:
             if self.parts:
-                yield Counts.merged(self.parts)
+                parts, self.parts = self.parts, []
+                yield Counts.merged(parts)
         else:
-            for _, child in sorted(self.children.items()):
-                yield from child.run()
+            for value in sorted(self.children):
+                yield from self.children.pop(value).run()
 
 
 def _binary(words: np.ndarray) -> pa.Array:
@@ -115,7 +117,7 @@ def _rows(lang: str, counts: Counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.repeat(pa.scalar(lang, pa.string()), len(branch)), _binary(counts.words[:, :1]), pa.array(branch), _binary(counts.words[:, 1:]),
-            pa.array(counts.texts, pa.string()), pa.array(counts.f, pa.int64()),
+            pa.nulls(len(branch), pa.string()) if counts.texts is None else pa.array(counts.texts, pa.string()), pa.array(counts.f, pa.int64()),
         ],
         ["lang", "head", "branch", "rest", "text", "f"],
     )
@@ -130,6 +132,11 @@ def _cells(hashes: np.ndarray, lang: str) -> np.ndarray:
     return (mix(hashes ^ _seed(lang)) & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
 
+def _marked(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which cells are set in a bitmap of eight cells a byte; unpacked it would take eight times the memory in every task."""
+    return (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def slice_counts(text: TextSlice, lang: str, length: int, frequent: np.ndarray | None) -> Counts:
     """Count the phrases of a slice of texts, leaving out those with a part of `length` - 1 words that isn't frequent."""
     found = words_of(text, PHRASE_WORDS)
@@ -139,14 +146,14 @@ def slice_counts(text: TextSlice, lang: str, length: int, frequent: np.ndarray |
     piece = breaks[found.starts] + np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
     fits = piece[:n] == piece[length - 1 :][:n]
     if frequent is not None:
-        known = frequent[_cells(runs_of(found.hashes, length - 1), lang)]
+        known = _marked(frequent, _cells(runs_of(found.hashes, length - 1), lang))
         fits &= known[:n] & known[1 : n + 1]
     at = np.flatnonzero(fits)
     codes, first, f = np.unique(runs_of(found.hashes, length)[at], return_index=True, return_counts=True)
     at = at[first]
-    texts = np.full(len(at), None, object)
+    texts = None
     if length == 1:
-        data = text.data.tobytes()
+        data, texts = text.data.tobytes(), np.full(len(at), None, object)
         texts[:] = [data[a:b].lower().decode() for a, b in zip(found.starts[at], found.ends[at])]
     return Counts(codes, found.hashes[at[:, None] + np.arange(length)], f, texts)
 
@@ -155,7 +162,7 @@ def _counting(length: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, Node] = {}
         words: dict[str, int] = {}
-        bits = None if frequent is None else np.unpackbits(frequent.value, bitorder="little").astype(bool)
+        bits = None if frequent is None else frequent.value
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
                 for text in text_slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
@@ -179,7 +186,7 @@ def _counting(length: int, frequent):
         if length == 1:
             # The root of a language's trie, a phrase without words, counts all its words.
             for lang, count in words.items():
-                yield _rows(lang, Counts(np.zeros(1, np.uint64), np.zeros((1, 0), np.uint64), np.array([count]), np.full(1, None, object)))
+                yield _rows(lang, Counts(np.zeros(1, np.uint64), np.zeros((1, 0), np.uint64), np.array([count])))
 
     return run
 

@@ -3,8 +3,11 @@
 import collections
 import random
 import re
+import tracemalloc
+import types
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm import phrases
@@ -92,3 +95,15 @@ def test_a_burst_trie_keeps_all_counts():
 
 def test_no_texts_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_task_holds_the_frequent_phrases_as_bits():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 3), pa.array(["a b c. a b", "a b", None])], ["lang", "text"])
+    assert sum(r.num_rows for r in phrases._counting(1, None)(iter([batch]))) == 4
+    bits = types.SimpleNamespace(value=np.full(1 << (phrases.CELL_BITS - 3), 255, np.uint8))
+    tracemalloc.start()
+    try:
+        found = [(len(r["rest"][i].as_py()), r["f"][i].as_py()) for r in phrases._counting(2, bits)(iter([batch])) for i in range(r.num_rows)]
+        assert sorted(found) == [(8, 1), (8, 3)] and tracemalloc.get_traced_memory()[1] < 1 << (phrases.CELL_BITS - 1)
+    finally:
+        tracemalloc.stop()
