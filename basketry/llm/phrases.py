@@ -30,7 +30,9 @@ _IS_BREAK = np.zeros(256, bool)
 _IS_BREAK[list(BREAKS)] = True
 
 #: Distinct phrases in one container, and in all of a task's containers.
-BURST, HELD = 50_000, 2_500_000
+BURST, HELD = 50_000, 800_000
+#: Rows and bytes of text that a task counts at once.
+SLICE_ROWS, SLICE_BYTES = 1_000, 1 << 18
 BRANCH_BITS = 4
 #: Cells of the bitmap of frequent phrases: 8 MB, however many there are. Phrases that share a cell are counted in vain, never lost.
 CELL_BITS = 26
@@ -158,14 +160,22 @@ def slice_counts(text: TextSlice, lang: str, length: int, frequent: np.ndarray |
     return Counts(codes, found.hashes[at[:, None] + np.arange(length)], f, texts)
 
 
+def _texts_of(batch: pa.RecordBatch, lang: str) -> Iterator[TextSlice]:
+    """The texts of one language, of which only a few rows are copied at a time."""
+    for start in range(0, batch.num_rows, SLICE_ROWS):
+        rows = batch.slice(start, SLICE_ROWS)
+        yield from text_slices(rows.column(1).filter(pc.equal(rows.column(0), lang)), SLICE_BYTES)
+
+
 def _counting(length: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, Node] = {}
         words: dict[str, int] = {}
         bits = None if frequent is None else frequent.value
         for batch in batches:
+            # Language by language, so that phrases of one meet in memory more often.
             for lang in batch.column(0).unique().to_pylist():
-                for text in text_slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
+                for text in _texts_of(batch, lang):
                     counts = slice_counts(text, lang, length, bits)
                     if not len(counts.codes):
                         continue

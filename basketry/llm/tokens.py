@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: Bytes hashed at once. Two tables take 8 bytes each for every one of them, in every worker.
+HASHED_BYTES = 1 << 19
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,9 +122,9 @@ def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: Alpha
     out, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         low = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, low + 2 * SLICE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(ends, low + HASHED_BYTES, "right")))
         size = int(ends[to - 1] - low)
-        power, inverse = _powers(max(2 * SLICE_BYTES, size) + 1)
+        power, inverse = _powers(max(HASHED_BYTES, size) + 1)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(letters.value[data[low : low + size]] * power[:size], out=sums[1:])
         out[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverse[starts[at:to] - low]

@@ -8,6 +8,7 @@ import types
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from basketry.llm import phrases
@@ -107,3 +108,17 @@ def test_a_task_holds_the_frequent_phrases_as_bits():
         assert sorted(found) == [(8, 1), (8, 3)] and tracemalloc.get_traced_memory()[1] < 1 << (phrases.CELL_BITS - 1)
     finally:
         tracemalloc.stop()
+
+
+def test_a_task_holds_few_phrases_however_many_it_counts():
+    pick = np.random.default_rng(5)
+    # Made-up texts of random letters, so that nearly every pair of words is new.
+    texts = [" ".join(map(chr, 0x4E00 + row)) for row in pick.integers(0, 20_000, (3_000, 500))]
+    batch = pa.RecordBatch.from_arrays([pa.array(["zh"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    bits = types.SimpleNamespace(value=np.full(1 << (phrases.CELL_BITS - 3), 255, np.uint8))
+    tracemalloc.start()
+    try:
+        assert sum(int(pc.sum(run["f"]).as_py()) for run in phrases._counting(2, bits)(iter([batch]))) == 3_000 * 499
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
