@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from basketry import jobs
+from basketry.functions.parsing import variant_kind
 from basketry.plans import metrics, quarantine, releases
 from basketry.sources.csv_folder import load_csv_folder
 from basketry.plans.pipeline import OrderModels
@@ -48,6 +49,13 @@ def test_each_failing_order_has_its_reasons(spark):
     assert {tuple(r) for r in quarantine.failing_orders(extract(spark, *ORDERS)).collect()} == REASONS
 
 
+def test_quantity_and_price_are_told_apart_from_text_once_for_each_item(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(quarantine, "variant_kind", lambda value: kinds.append(value) or variant_kind(value))
+    quarantine.failing_orders(extract(spark, *ORDERS))
+    assert len(kinds) == 2
+
+
 def test_the_rest_can_be_published_and_failures_keep_it(spark, scratch):
     store = LoadStore(spark, f"{scratch}/releases")
     warehouse = Warehouse(spark, database=f"releases_{uuid.uuid4().hex[:8]}")
